@@ -65,3 +65,27 @@ def top_n(df: DataFrame, n: int, order, group_cols=(), name: str = "rank") -> Da
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n).withColumn(
         name, F.col(name).cast("int")
     )
+
+
+def running_totals(df: DataFrame, order, value_cols, group_cols=(), prefix: str = "cum_"):
+    """Adds inclusive running sums of ``value_cols`` in ``order`` within each group.
+
+    Computed like :func:`with_positions`: a global sort, per-task totals turned into task
+    offsets on a small table, and a running sum inside each task's slice of a group.
+    """
+    group_cols = list(group_cols)
+    gcols = [F.col(c).asc_nulls_first() for c in group_cols]
+    sorted_df = materialize(df.orderBy(*gcols, *order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
+    sums = sorted_df.groupBy(*group_cols, "_pid").agg(
+        *[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    w = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_pid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(*group_cols, "_pid", *[
+        F.coalesce(F.sum(f"_t_{c}").over(w), F.lit(0)).alias(f"_o_{c}") for c in value_cols])
+    inner = Window.partitionBy(*group_cols, "_pid").orderBy("_mid").rowsBetween(
+        Window.unboundedPreceding, 0)
+    out = sorted_df.join(starts, [*group_cols, "_pid"])
+    for c in value_cols:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.sum(c).over(inner))
+    return out.drop("_pid", "_mid", *[f"_o_{c}" for c in value_cols])

@@ -31,3 +31,40 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write outputs when no path is given: ``lofkit.output.dir`` if set, else a
+    folder inside the shared checkpoint folder."""
+    d = spark.conf.get("lofkit.output.dir", None)
+    if d:
+        return d
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError("set lofkit.output.dir or spark.checkpoint.dir to write outputs")
+    return base.rstrip("/") + "/lofkit-outputs"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``lofkit`` importable in Python workers by shipping it as a zip file.
+
+    Needed when the package is on the driver's path but not installed where the workers run;
+    calling it again in the same session does nothing.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_lofkit_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="lofkit-"), "lofkit.zip")
+    with zipfile.ZipFile(out, "w") as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    sc._lofkit_shipped = True
