@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lofkit.session import ship_package
+
 NUM_TABLES = 10
 SIGNATURE_LENGTH = 64
 DEFAULT_SEED = 20170101
@@ -114,6 +116,7 @@ def lsh_index(points: DataFrame, width=None, seed=DEFAULT_SEED, *, width_col=Non
     """
     if width_col is None and (width is None or not width > 0):
         raise ValueError(f"bucket width must be positive, got {width!r}")
+    ship_package(points.sparkSession)
     src = points
     if seed_col is not None:
         src = src.withColumn(seed_col, F.coalesce(F.col(seed_col), F.lit(DEFAULT_SEED)))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from lofkit.session import shuffle_partitions
+from lofkit.session import ship_package, shuffle_partitions
 
 TILE_ROWS = 1024
 PACKS_PER_PARTITION = 64
@@ -163,6 +163,7 @@ def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "ro
     if not group_cols:
         points, group_cols = points.withColumn("_all", F.lit(0)), ["_all"]
     spark = points.sparkSession
+    ship_package(spark)
     num_packs = shuffle_partitions(spark) * PACKS_PER_PARTITION
     sizes = (
         points.groupBy(*group_cols)
@@ -200,6 +201,7 @@ def query_topk(queries: DataFrame, reference: DataFrame, group_cols, k: int,
         queries, reference = queries.withColumn("_all", F.lit(0)), reference.withColumn(
             "_all", F.lit(0))
         group_cols = ["_all"]
+    ship_package(queries.sparkSession)
     num_packs = shuffle_partitions(queries.sparkSession) * PACKS_PER_PARTITION
     qn = queries.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nq"))
     rn = reference.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nr"))

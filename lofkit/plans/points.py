@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lofkit.functions.numeric import INF, ieee_divide
+from lofkit.functions.numeric import INF
 from lofkit.operators import scoring as S
 from lofkit.operators.knn import (
     BUCKET,
     approx_knn,
     candidate_pairs,
     exact_knn,
-    knn_against_reference,
 )
 from lofkit.operators.lsh import DEFAULT_SEED, lsh_index
+from lofkit.operators.novelty import fit_reference, score_queries
 from lofkit.operators.ordering import running_totals, score_order, top_n, with_positions
 from lofkit.operators.reports import explain_points as explain_graph
 from lofkit.operators.reports import score_band, score_summary
@@ -233,42 +233,20 @@ def watch_list_scores(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 
 def default_cutoff(points: DataFrame):
-    """80% of the way through the load times: a reference of older rows, newer rows to test."""
+    """80% of the way through the load times, as a zone-free timestamp column literal: a
+    reference of older rows and newer rows to test."""
     r = points.agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).first()
-    return r.a + (r.b - r.a) * 0.8
+    t = r.a + (r.b - r.a) * 0.8
+    return F.lit(t.isoformat(sep=" ")).cast(points.schema["loaded_at"].dataType)
 
 
 def novelty(points: DataFrame, cutoff, k: int = 10) -> DataFrame:
-    """``dataset, id, lof`` of points loaded at or after ``cutoff``, scored against the
-    reference of rows loaded before it (kdist and lrd of reference points use only the
-    reference)."""
-    ref = materialize(P.point_sets(P.points_current(points.where(F.col("loaded_at") < cutoff))))
-    sizes = ref.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"),
-                                       F.first(F.size("features")).alias("_d"))
-    big = sizes.where(F.col("_n") > k)
+    """``dataset, id, lof`` of current points loaded at or after ``cutoff``, scored against
+    the current points built from rows loaded before it."""
+    ref = P.point_sets(P.points_current(points.where(F.col("loaded_at") < cutoff)))
+    model = fit_reference(ref, k, SCOPE)
     cur = P.points_current(points).where(F.col("loaded_at") >= cutoff)
-    new = P.point_sets(cur).join(big, "dataset").where(F.size("features") == F.col("_d")) \
-        .select("dataset", "id", "features")
-    return score_against(ref.join(big.select("dataset"), "dataset", "left_semi"), new, k)
-
-
-def score_against(ref: DataFrame, new: DataFrame, k: int) -> DataFrame:
-    """Scores ``new`` points against a fixed reference set without refitting it."""
-    ref_edges = materialize(exact_knn(ref, k, SCOPE))
-    st = S.lof_stages(ref_edges, k, SCOPE)
-    kd = st["k_distance"].select("dataset", F.col("id").alias("neighbor_id"),
-                                 F.col("k_distance").alias("_nkd"))
-    lrd = st["lrd"].select("dataset", F.col("id").alias("neighbor_id"),
-                           F.col("lrd").alias("_nlrd"))
-    q = knn_against_reference(new, ref, k, SCOPE).join(kd, ["dataset", "neighbor_id"]) \
-        .join(lrd, ["dataset", "neighbor_id"])
-    reach = F.greatest("distance", "_nkd")
-    g = q.groupBy("dataset", "id").agg(F.count(F.lit(1)).alias("_c"), F.sum(reach).alias("_s"),
-                                       F.collect_list("_nlrd").alias("_l"))
-    own = S.density(F.col("_c"), F.col("_s"))
-    ratios = F.transform("_l", lambda v: ieee_divide(v, F.col("_own")))
-    mean = F.aggregate(ratios, F.lit(0.0), lambda a, v: a + v) / F.size(ratios)
-    return g.withColumn("_own", own).select("dataset", "id", mean.alias("lof"))
+    return score_queries(model, P.point_sets(cur))
 
 
 def novelty_scores(spark: SparkSession, tables_dir: str, cutoff=None, k: int = 10):
