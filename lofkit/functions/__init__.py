@@ -2,20 +2,20 @@
 
 from lofkit.functions.numeric import (
     DECIMAL_CELL,
-    INF,
-    NAN,
     all_finite,
     ieee_divide,
+    inf,
     is_finite,
+    nan,
     no_negative_zero,
 )
 
 __all__ = [
     "DECIMAL_CELL",
-    "INF",
-    "NAN",
     "all_finite",
     "ieee_divide",
+    "inf",
     "is_finite",
+    "nan",
     "no_negative_zero",
 ]

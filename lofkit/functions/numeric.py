@@ -10,8 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INF = F.lit(float("inf"))
-NAN = F.lit(float("nan"))
+
+def inf() -> Column:
+    """A positive infinity literal."""
+    return F.lit(float("inf"))
+
+
+def nan() -> Column:
+    """A NaN literal."""
+    return F.lit(float("nan"))
+
 
 # A decimal number cell: optional ASCII spaces/tabs, optional sign, digits with an optional
 # point (or a point followed by digits), an optional exponent, optional spaces/tabs.
@@ -21,14 +29,14 @@ DECIMAL_CELL = r"^[ \t]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[ \
 def ieee_divide(num: Column, den: Column) -> Column:
     """``num / den`` with IEEE rules for a zero divisor (never raises)."""
     return (
-        F.when(den == 0, F.when(num > 0, INF).when(num < 0, -INF).otherwise(NAN))
+        F.when(den == 0, F.when(num > 0, inf()).when(num < 0, -inf()).otherwise(nan()))
         .otherwise(num / den)
     )
 
 
 def is_finite(x: Column) -> Column:
     """True for a non-null value that is neither NaN nor infinite."""
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != INF)
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != inf())
 
 
 def all_finite(arr: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lofkit.functions.numeric import INF
+from lofkit.functions.numeric import inf
 from lofkit.operators import scoring as S
 from lofkit.operators.ordering import score_order, with_positions
 
@@ -49,12 +49,12 @@ def score_summary(scores: DataFrame, keys=("dataset",)) -> DataFrame:
     """
     keys = list(keys)
     x = F.col("lof")
-    finite = ~F.isnan(x) & (F.abs(x) != INF)
+    finite = ~F.isnan(x) & (F.abs(x) != inf())
     fx = F.when(finite, x)
     stats = scores.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.isnan(x)).alias("nan_count"),
-        F.count_if(x == INF).alias("inf_count"),
+        F.count_if(x == inf()).alias("inf_count"),
         F.min(fx).alias("min_lof"),
         F.max(fx).alias("max_lof"),
         F.count_if(finite).alias("_n"),
@@ -74,7 +74,7 @@ def score_band(x) -> F.Column:
     """'le_1', '1_to_1_5', '1_5_to_2', 'gt_2', 'inf' or 'nan'."""
     return (
         F.when(F.isnan(x), F.lit("nan"))
-        .when(x == INF, F.lit("inf"))
+        .when(x == inf(), F.lit("inf"))
         .when(x <= 1.0, F.lit("le_1"))
         .when(x <= 1.5, F.lit("1_to_1_5"))
         .when(x <= 2.0, F.lit("1_5_to_2"))

@@ -21,7 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lofkit.functions.numeric import INF, ieee_divide
+from lofkit.functions.numeric import inf, ieee_divide
 from lofkit.session import materialize
 
 
@@ -64,7 +64,7 @@ def reachability_distance(edges: DataFrame, k=None, keys=(), kdist: DataFrame |
 
 def density(count: Column, total: Column) -> Column:
     """Local reachability density ``count / total``: Infinity for a zero total."""
-    return F.when(total == 0, INF).otherwise(count / total)
+    return F.when(total == 0, inf()).otherwise(count / total)
 
 
 def local_reachability_density(edges: DataFrame, k=None, keys=(), reach=None) -> DataFrame:

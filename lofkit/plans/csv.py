@@ -24,6 +24,7 @@ from lofkit.session import materialize, output_root
 from lofkit.sources import csv_lines as C
 from lofkit.sources.tables import read_table
 from lofkit.sources.text_output import write_scores_by_k, write_scores_text
+from lofkit.plans import sql_parts as Q
 
 log = logging.getLogger(__name__)
 
@@ -196,3 +197,52 @@ def csv_lof_sweep_preview(spark: SparkSession, tables_dir: str, dataset: str | N
             top_n(scores.where(F.col("k") == k), 5, score_order()).show()
         write_scores_text(scores.where(F.col("k") == k), os.path.join(root, f"newfile{z}.txt"))
     return scores
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+READ_CSV_CELLS_SQL = f"""WITH {Q.CSV_CELLS}
+SELECT dataset, file_name, line_no, cells FROM cells"""
+
+CAST_FEATURES_SQL = f"""WITH {Q.CSV_CELLS}
+SELECT file_name, line_no, CAST(p.i - 1 AS INTEGER) AS pos,
+       CASE WHEN regexp_full_match(cells[p.i],
+                 '[ \t]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t]*')
+             AND coalesce(isfinite(TRY_CAST(trim(cells[p.i], ' ' || chr(9)) AS DOUBLE)), false)
+            THEN TRY_CAST(trim(cells[p.i], ' ' || chr(9)) AS DOUBLE) END AS value
+FROM cells, LATERAL (SELECT unnest(range(1, len(cells) + 1)) AS i) p"""
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {Q.CSV_CELLS},
+vals AS (
+  SELECT dataset, file_name, line_no, list_transform(cells, lambda x:
+      CASE WHEN regexp_full_match(x,
+                 '[ \t]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t]*')
+             AND coalesce(isfinite(TRY_CAST(trim(x, ' ' || chr(9)) AS DOUBLE)), false)
+           THEN TRY_CAST(trim(x, ' ' || chr(9)) AS DOUBLE) END) AS features
+  FROM cells
+)
+SELECT * FROM vals WHERE list_bool_and(list_transform(features, lambda x: x IS NOT NULL))"""
+
+FEATURE_DIMENSION_SQL = f"""WITH {Q.CSV_CELLS}
+SELECT dataset, CAST(dimension AS INTEGER) AS dimension,
+       CAST(min(len(cells)) AS INTEGER) AS min_cells, CAST(max(len(cells)) AS INTEGER) AS max_cells,
+       count(*) FILTER (WHERE len(cells) <> dimension) AS ragged_lines
+FROM cells JOIN firsts USING (dataset) GROUP BY dataset, dimension"""
+
+WITH_ROW_ID_SQL = """SELECT dataset, file_name, line_no,
+       row_number() OVER (PARTITION BY dataset ORDER BY file_name, line_no) - 1 AS id
+FROM csv_lines"""
+
+CSV_VALIDATION_REPORT_SQL = f"""WITH {Q.CSV_CELLS}
+SELECT * FROM report"""
+
+CSV_TO_POINTS_SQL = f"""WITH {Q.CSV_CELLS}
+SELECT dataset, id, features FROM csv_points"""
+
+CSV_LOF_SWEEP_EXACT_SQL = f"""WITH {Q.CSV_CELLS},
+{Q.exact_edges("csv_points", 20, ["dataset"])},
+multi AS (SELECT e.*, t.k FROM edges e, (VALUES (5), (10), (20)) t(k) WHERE e.rank <= t.k),
+{Q.lof_stages("k", ["dataset", "k"], "multi")}
+SELECT dataset, CAST(k AS INTEGER) AS k, id, lof FROM lof"""
+
+CSV_LOF_SWEEP_EXPORT_SQL = CSV_LOF_SWEEP_EXACT_SQL
+CSV_LOF_SWEEP_SHARED_SEARCH_SQL = CSV_LOF_SWEEP_EXACT_SQL

@@ -15,6 +15,7 @@ from lofkit.operators.ordering import score_order, top_n, with_positions
 from lofkit.operators.scoring import lof, lof_sweep_shared, normalize_ks
 from lofkit.session import materialize
 from lofkit.sources.tables import read_table
+from lofkit.plans import sql_parts as Q
 
 FEATURES = ["order_count", "mean_value", "max_value"]
 
@@ -95,3 +96,45 @@ def customer_top_outliers(spark: SparkSession, tables_dir: str, n: int = 20,
     return top.join(feats, top["id"] == feats["o_custkey"]).select(
         "rank", "o_custkey", "lof", *FEATURES
     ).orderBy("rank")
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+_CUSTOMER_FEATURES = """customer_features AS (
+  SELECT CAST(o_custkey AS BIGINT) AS o_custkey, CAST(count(*) AS DOUBLE) AS order_count,
+         CAST(sum(CAST(round(o_totalprice * 100) AS BIGINT)) AS DOUBLE) / count(*) / 1e7
+             AS mean_value,
+         max(o_totalprice) / 1e5 AS max_value
+  FROM orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey
+),
+pts AS (
+  SELECT o_custkey AS id, [order_count, mean_value, max_value] AS features
+  FROM customer_features WHERE mean_value IS NOT NULL AND max_value IS NOT NULL
+)"""
+
+CUSTOMER_ORDER_FEATURES_SQL = f"""WITH {_CUSTOMER_FEATURES}
+SELECT * FROM customer_features"""
+
+CUSTOMER_ORDER_LOF_SQL = f"""WITH {_CUSTOMER_FEATURES},
+{Q.exact_edges("pts", 10)},
+{Q.lof_stages(10)}
+SELECT row_number() OVER (ORDER BY lof, id) AS pos, id AS o_custkey, lof FROM lof"""
+
+CUSTOMER_ORDER_LOF_LSH_SQL = f"""WITH {_CUSTOMER_FEATURES},
+{Q.exact_edges("pts", 10)},
+{Q.lof_stages(10)}
+SELECT id AS o_custkey, lof FROM lof"""
+
+CUSTOMER_ORDER_LOF_SWEEP_SQL = f"""WITH {_CUSTOMER_FEATURES},
+{Q.exact_edges("pts", 20)},
+multi AS (SELECT e.*, t.k FROM edges e, (VALUES (5), (10), (20)) t(k) WHERE e.rank <= t.k),
+{Q.lof_stages("k", ["k"], "multi")}
+SELECT CAST(k AS INTEGER) AS k, id AS o_custkey, lof FROM lof"""
+
+CUSTOMER_TOP_OUTLIERS_SQL = f"""WITH {_CUSTOMER_FEATURES},
+{Q.exact_edges("pts", 10)},
+{Q.lof_stages(10)}
+SELECT CAST(row_number() OVER (ORDER BY lof DESC, id) AS INTEGER) AS rank, id AS o_custkey,
+       lof, order_count, mean_value, max_value
+FROM lof JOIN customer_features f ON f.o_custkey = lof.id
+WHERE NOT isnan(lof)
+ORDER BY lof DESC, id LIMIT 20"""

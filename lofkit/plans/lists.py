@@ -20,6 +20,7 @@ from lofkit.session import materialize, output_root
 from lofkit.sources.neighbor_lists import distinct_lists, list_edges, truncate_lists
 from lofkit.sources.tables import read_table
 from lofkit.sources.text_output import score_lines, write_scores_by_k, write_scores_text
+from lofkit.plans import sql_parts as Q
 
 
 def given_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,3 +143,63 @@ def write_scores_by_k_job(spark: SparkSession, tables_dir: str, ks=(5, 10, 20),
         names.alias("output_name"), F.col("k").cast("int").alias("k"), "pos",
         score_lines("id", "lof").alias("line"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+NEIGHBOR_EDGES_SQL = f"""WITH {Q.LISTS}
+SELECT id AS point_id, rank, neighbor_id, distance FROM edges"""
+
+TRUNCATE_NEIGHBORS_SQL = f"""WITH {Q.LISTS}
+SELECT point_id, neighbors[1:5] AS neighbors, CAST(len(neighbors[1:5]) AS INTEGER) AS list_size
+FROM lists"""
+
+COMPLETE_NEIGHBORHOODS_SQL = f"""WITH {Q.LISTS}
+SELECT point_id, dataset, CAST(len(neighbors) AS INTEGER) AS list_size FROM lists
+WHERE len(neighbors) >= 10"""
+
+K_DISTANCE_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT id AS point_id, k_distance FROM kd"""
+
+REACHABILITY_DISTANCE_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT id AS point_id, rank, neighbor_id, reach_distance FROM reach"""
+
+LOCAL_REACHABILITY_DENSITY_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT id AS point_id, lrd, edges_used FROM lrd"""
+
+DENSITY_FROM_ARRAYS_SQL = """SELECT point_id,
+  CASE WHEN reach_distances IS NULL
+            OR list_bool_or(list_transform(reach_distances, lambda x: x IS NULL)) THEN NULL
+       WHEN len(reach_distances) = 0 THEN 'NaN'::DOUBLE
+       WHEN list_sum(reach_distances) = 0 THEN 'Infinity'::DOUBLE
+       ELSE len(reach_distances) / list_sum(reach_distances) END AS lrd
+FROM reach_arrays"""
+
+LISTS_TO_REACH_ARRAYS_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT id AS point_id, list(reach_distance ORDER BY rank) AS reach_distances
+FROM reach GROUP BY id"""
+
+NEIGHBOR_DENSITIES_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT id AS point_id, rank, neighbor_id, lrd, neighbor_lrd FROM pairs"""
+
+LOF_FROM_DENSITIES_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT id AS point_id, lof, pairs_used FROM lof"""
+
+LOF_FROM_LISTS_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT lof.id AS point_id, kd.k_distance, lrd.lrd, lof.lof
+FROM lof JOIN lrd USING (id) LEFT JOIN kd USING (id)"""
+
+LOF_SWEEP_FROM_LISTS_SQL = f"""WITH {Q.LISTS},
+multi AS (SELECT e.*, t.k FROM edges e, (VALUES (5), (10), (20)) t(k) WHERE e.rank <= t.k),
+{Q.lof_stages("k", ["k"], "multi")}
+SELECT CAST(k AS INTEGER) AS k, id AS point_id, lof FROM lof"""
+
+SORT_SCORES_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT row_number() OVER (ORDER BY lof, id) AS pos, id AS point_id, lof FROM lof"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lofkit.functions.numeric import INF
+from lofkit.functions.numeric import inf
 from lofkit.operators import scoring as S
 from lofkit.operators.knn import (
     BUCKET,
@@ -32,6 +32,7 @@ from lofkit.sources import points as P
 from lofkit.sources.neighbor_lists import LIST_COLS, distinct_lists, list_edges
 from lofkit.sources.tables import read_table
 from lofkit.sources.text_output import score_lines, write_grouped_text
+from lofkit.plans import sql_parts as Q
 
 DEFAULT_KS = (5, 10, 20)
 WIDE_BUCKETS = 1e12
@@ -137,7 +138,7 @@ def outlier_status_by_k(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS,
                         threshold: float = 1.5) -> DataFrame:
     s = set_scores(current_sets(spark, tables_dir), ks)
     x = F.col("lof")
-    flag = F.isnan(x) | (x == INF) | (x > threshold)
+    flag = F.isnan(x) | (x == inf()) | (x > threshold)
     g = s.groupBy("dataset", "id").agg(
         F.sort_array(F.collect_list(F.when(flag, F.col("k")))).alias("flagged_ks"),
         F.sort_array(F.collect_list(F.when(~flag, F.col("k")))).alias("clear_ks"),
@@ -154,7 +155,7 @@ def tag_auc(scores: DataFrame, keys) -> DataFrame:
     """
     keys = list(keys)
     x = F.col("lof")
-    skey = F.when(F.isnan(x), INF).otherwise(x)
+    skey = F.when(F.isnan(x), inf()).otherwise(x)
     nan_rank = F.isnan(x).cast("int")
     by_score = scores.groupBy(*keys, skey.alias("_s"), nan_rank.alias("_nan")).agg(
         F.count_if(F.col("tag") == 1).alias("_p"), F.count_if(F.col("tag") == 0).alias("_n"))
@@ -201,7 +202,7 @@ def approx_lof_quantiles(spark: SparkSession, tables_dir: str, k: int = 10,
                          probabilities=(0.5, 0.9, 0.99)) -> DataFrame:
     s = scores_at(spark, tables_dir, k)
     x = F.col("lof")
-    finite = s.where(~F.isnan(x) & (F.abs(x) != INF))
+    finite = s.where(~F.isnan(x) & (F.abs(x) != inf()))
     q = finite.groupBy("dataset").agg(
         F.percentile_approx("lof", list(probabilities), 10000).alias("_v"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
@@ -422,3 +423,168 @@ def exact_vs_lsh_score_gap(spark: SparkSession, tables_dir: str, k: int = 10,
         F.max(gap).alias("max_abs_gap"),
         F.count_if(F.col("_ka") < F.col("_ke")).alias("kdist_below_exact"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, at their default parameters.
+POINTS_CURRENT_SQL = f"""WITH {Q.CURRENT_POINTS}
+SELECT * FROM current_points"""
+
+POINTS_QUARANTINE_SQL = f"""WITH {Q.CURRENT_POINTS},
+conflicts AS (
+  SELECT point_id, any_value(dataset) AS dataset, max(loaded_at) AS loaded_at,
+         'conflicting_versions' AS reason
+  FROM latest GROUP BY point_id HAVING count(*) > 1
+)
+SELECT point_id, dataset, loaded_at, reason FROM classified WHERE reason IS NOT NULL
+UNION ALL
+SELECT point_id, NULL AS dataset, loaded_at, reason FROM conflicts"""
+
+EXACT_KNN_SQL = f"""WITH {Q.CURRENT_POINTS},
+{Q.exact_edges("sets", 10, ["dataset"])}
+SELECT dataset, id AS point_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM edges"""
+
+APPROX_KNN_SQL = EXACT_KNN_SQL
+
+POINTS_LOF_BY_DATASET_SQL = f"""WITH {Q.CURRENT_POINTS},
+{Q.exact_edges("sets", 20, ["dataset"])},
+multi AS (SELECT e.*, t.k FROM edges e, (VALUES (5), (10), (20)) t(k) WHERE e.rank <= t.k),
+{Q.lof_stages("k", ["dataset", "k"], "multi")}
+SELECT dataset, CAST(k AS INTEGER) AS k, id AS point_id, lof FROM lof"""
+
+POINTS_LOF_LSH_BY_DATASET_SQL = POINTS_LOF_BY_DATASET_SQL
+
+_SCORES_AT_10 = f"""{Q.CURRENT_POINTS},
+{Q.exact_edges("sets", 10, ["dataset"])},
+{Q.lof_stages(10, ["dataset"])}"""
+
+LOF_TOP_OUTLIERS_PER_DATASET_SQL = f"""WITH {_SCORES_AT_10}
+SELECT dataset, CAST(rank AS INTEGER) AS rank, point_id, lof FROM (
+  SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY lof DESC, id) AS rank,
+         id AS point_id, lof
+  FROM lof WHERE NOT isnan(lof)) WHERE rank <= 10"""
+
+LOF_DATASET_SUMMARY_SQL = f"""WITH {_SCORES_AT_10},
+fin AS (SELECT dataset, lof FROM lof WHERE isfinite(lof)),
+med AS (
+  SELECT dataset, lof AS median_lof FROM (
+    SELECT dataset, lof, row_number() OVER (PARTITION BY dataset ORDER BY lof) AS r,
+           count(*) OVER (PARTITION BY dataset) AS n FROM fin)
+  WHERE r = (n + 1) // 2
+)
+SELECT dataset, count(*) AS scored, count(*) FILTER (WHERE isnan(lof)) AS nan_count,
+       count(*) FILTER (WHERE lof = 'Infinity'::DOUBLE) AS inf_count,
+       min(lof) FILTER (WHERE isfinite(lof)) AS min_lof,
+       max(lof) FILTER (WHERE isfinite(lof)) AS max_lof,
+       any_value(median_lof) AS median_lof,
+       count(*) FILTER (WHERE isfinite(lof) AND lof > 1.5) AS above_1_5
+FROM lof LEFT JOIN med USING (dataset) GROUP BY dataset"""
+
+LOF_SCORE_BANDS_SQL = f"""WITH {Q.CURRENT_POINTS},
+{Q.exact_edges("sets", 20, ["dataset"])},
+multi AS (SELECT e.*, t.k FROM edges e, (VALUES (5), (10), (20)) t(k) WHERE e.rank <= t.k),
+{Q.lof_stages("k", ["dataset", "k"], "multi")}
+SELECT dataset, CAST(k AS INTEGER) AS k,
+       CASE WHEN isnan(lof) THEN 'nan' WHEN lof = 'Infinity'::DOUBLE THEN 'inf'
+            WHEN lof <= 1 THEN 'le_1' WHEN lof <= 1.5 THEN '1_to_1_5'
+            WHEN lof <= 2 THEN '1_5_to_2' ELSE 'gt_2' END AS band,
+       count(*) AS points
+FROM lof GROUP BY ALL"""
+
+DUPLICATE_VECTOR_GROUPS_SQL = f"""WITH {Q.CURRENT_POINTS}
+SELECT dataset, list_transform(features, lambda x: x + 0.0) AS features, count(*) AS copies,
+       min(point_id) AS min_point_id, count(*) > 10 AS nan_at_k10
+FROM current_points GROUP BY dataset, list_transform(features, lambda x: x + 0.0)
+HAVING count(*) >= 2"""
+
+POINTS_QUALITY_REPORT_SQL = f"""WITH {Q.CURRENT_POINTS},
+per_key AS (SELECT dataset, point_id, count(*) AS v FROM (SELECT DISTINCT * FROM points)
+            GROUP BY ALL),
+conflict AS (SELECT point_id FROM latest GROUP BY point_id HAVING count(*) > 1),
+key_ds AS (SELECT point_id, min(dataset) AS dataset FROM latest GROUP BY point_id)
+SELECT p.dataset, count(*) AS rows, count(DISTINCT p.point_id) AS keys,
+       count(*) - (SELECT sum(v) FROM per_key k WHERE k.dataset = p.dataset) AS copies,
+       (SELECT count(*) FROM per_key k WHERE k.dataset = p.dataset AND v > 1) AS corrected,
+       count(*) FILTER (WHERE p.loaded_at > p.observed_at + INTERVAL 1 DAY) AS late,
+       (SELECT count(*) FROM classified c WHERE c.dataset = p.dataset AND c.reason IS NOT NULL)
+         + (SELECT count(*) FROM conflict JOIN key_ds USING (point_id)
+            WHERE key_ds.dataset = p.dataset) AS invalid,
+       (SELECT CAST(d AS INTEGER) FROM dims WHERE dims.dataset = p.dataset) AS dimension
+FROM points p GROUP BY p.dataset"""
+
+NEIGHBORHOOD_COVERAGE_SQL = f"""WITH {Q.CURRENT_POINTS}, {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT s.dataset, count(*) AS points,
+       count(*) FILTER (WHERE len(l.neighbors) > 0) AS with_list,
+       count(*) FILTER (WHERE len(l.neighbors) >= 10) AS with_k,
+       count(lof.lof) AS scored,
+       CAST(min(len(l.neighbors)) AS INTEGER) AS min_list,
+       CAST(max(len(l.neighbors)) AS INTEGER) AS max_list
+FROM sets s LEFT JOIN lists l ON l.point_id = s.id LEFT JOIN lof ON lof.id = s.id
+GROUP BY s.dataset"""
+
+EXPLAIN_POINTS_SQL = f"""WITH {Q.LISTS},
+{Q.lof_stages(10)}
+SELECT e.id AS point_id, e.rank, e.neighbor_id, e.distance, nk.k_distance AS neighbor_k_distance,
+       r.reach_distance, nl.lrd AS neighbor_lrd, ok.k_distance, ol.lrd, lof.lof
+FROM edges e
+LEFT JOIN kd nk ON nk.id = e.neighbor_id
+LEFT JOIN reach r ON r.id = e.id AND r.rank = e.rank
+LEFT JOIN lrd nl ON nl.id = e.neighbor_id
+LEFT JOIN kd ok ON ok.id = e.id
+LEFT JOIN lrd ol ON ol.id = e.id
+LEFT JOIN lof ON lof.id = e.id
+WHERE e.rank <= 10 AND e.id IN (SELECT point_id FROM watch_ids)"""
+
+WATCH_LIST_SCORES_SQL = f"""WITH {_SCORES_AT_10},
+typed AS (
+  SELECT point_id, min(dataset) AS typed_dataset FROM (
+    SELECT * FROM watch_ids
+    QUALIFY rank() OVER (PARTITION BY point_id ORDER BY added_at DESC) = 1)
+  GROUP BY point_id
+)
+SELECT t.point_id, t.typed_dataset, c.dataset, lof.lof,
+  CASE WHEN t.point_id NOT IN (SELECT point_id FROM points) THEN 'unknown'
+       WHEN c.dataset IS NULL THEN 'invalid'
+       WHEN lof.lof IS NULL THEN 'unscored'
+       WHEN t.typed_dataset IS NOT NULL AND t.typed_dataset <> c.dataset THEN 'mismatch'
+       ELSE 'ok' END AS status
+FROM typed t LEFT JOIN current_points c ON c.point_id = t.point_id
+LEFT JOIN lof ON lof.id = t.point_id"""
+
+LIST_RECALL_AGAINST_EXACT_SQL = f"""WITH {Q.CURRENT_POINTS},
+{Q.exact_edges("sets", 10, ["dataset"])},
+truth AS (SELECT * FROM edges),
+{Q.LISTS.replace("edges AS", "list_edges AS")},
+t AS (SELECT * FROM truth WHERE id IN (SELECT id FROM list_edges)),
+found AS (
+  SELECT t.dataset, count(*) AS found FROM list_edges l
+  JOIN t ON t.id = l.id AND t.neighbor_id = l.neighbor_id
+  WHERE l.rank <= 10 GROUP BY t.dataset
+)
+SELECT t.dataset, count(DISTINCT t.id) AS points_with_lists, count(*) AS truth_pairs,
+       coalesce(any_value(f.found), 0) AS found,
+       coalesce(any_value(f.found), 0) / count(*) AS recall
+FROM t LEFT JOIN found f USING (dataset) GROUP BY t.dataset"""
+
+NEIGHBOR_LIST_QUALITY_SQL = """WITH d AS (SELECT DISTINCT point_id, dataset, search_k, neighbors
+                                 FROM neighbor_lists),
+raw AS (SELECT dataset, count(*) AS n FROM neighbor_lists GROUP BY dataset),
+ids AS (SELECT DISTINCT point_id FROM points),
+dangling AS (
+  SELECT dataset, count(*) AS dangling FROM (SELECT dataset, unnest(neighbors) AS e FROM d)
+  WHERE e.neighbor_id NOT IN (SELECT point_id FROM ids) GROUP BY dataset
+),
+q AS (
+  SELECT dataset, count(*) AS lists,
+    count(*) FILTER (WHERE len(neighbors) < search_k) AS short,
+    count(*) FILTER (WHERE len(neighbors) = 0) AS empty,
+    sum(len(list_filter(neighbors, lambda e: e.neighbor_id = point_id))) AS self_refs,
+    count(*) FILTER (WHERE len(neighbors) >= 2 AND list_bool_or(list_transform(
+        range(2, len(neighbors) + 1), lambda i: neighbors[i].distance < neighbors[i - 1].distance)))
+      AS unsorted
+  FROM d GROUP BY dataset
+)
+SELECT q.dataset, q.lists, raw.n - q.lists AS repeated_rows, q.short, q.empty,
+       CAST(q.self_refs AS BIGINT) AS self_refs, q.unsorted,
+       coalesce(dangling.dangling, 0) AS dangling
+FROM q JOIN raw USING (dataset) LEFT JOIN dangling USING (dataset)"""
