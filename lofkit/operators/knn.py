@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lofkit.operators.lsh import DEFAULT_SEED, NUM_TABLES, SIGNATURE_LENGTH, lsh_index
+from lofkit.operators.lsh import (
+    DEFAULT_SEED,
+    NUM_TABLES,
+    SIGNATURE_LENGTH,
+    explode_tables,
+    hash_points,
+    lsh_index,
+)
 from lofkit.operators.tiles import TILE_ROWS, query_topk, rank_candidates, tile_topk
 from lofkit.session import materialize
 
@@ -49,35 +56,75 @@ def hashed_buckets(index: DataFrame, scope=(), min_size: int = 2) -> DataFrame:
     return keep.select(*scope, *[F.col(f"_b.{c}").alias(c) for c in BUCKET], "size")
 
 
+DENSE_SHARE = 0.25
+
+
+def search_plan(index: DataFrame, scope=(), dense_share: float = DENSE_SHARE) -> DataFrame:
+    """Per point set: ``n``, the pair work of its distinct buckets (sum of squared sizes) and
+    ``dense``, true when that work is at least ``dense_share`` of all n * n pairs.
+
+    A dense set is searched once in tiles of the whole set with a shared-bucket mask; a sparse
+    one bucket by bucket. Both give the same candidates.
+    """
+    scope = list(scope)
+    per_point = index.groupBy(*scope).agg(F.countDistinct("id").alias("n"))
+    work = hashed_buckets(index, scope).groupBy(*scope).agg(
+        F.sum(F.col("size") * F.col("size")).alias("work"))
+    return per_point.join(work, scope, "left").select(
+        *scope, "n", F.coalesce("work", F.lit(0)).alias("work"),
+        (F.coalesce("work", F.lit(0)) >= F.lit(dense_share) * F.col("n") * F.col("n"))
+        .alias("dense"))
+
+
 def lsh_candidate_lists(points: DataFrame, k: int, width=None, seed=DEFAULT_SEED, scope=(),
                         *, width_col=None, seed_col=None, num_tables: int = NUM_TABLES,
                         signature_length: int = SIGNATURE_LENGTH,
-                        tile_rows: int = TILE_ROWS) -> DataFrame:
+                        tile_rows: int = TILE_ROWS, k_col: str | None = None,
+                        dense_share: float = DENSE_SHARE) -> DataFrame:
     """Per-tile top-k hash candidates (unranked, with repeats across tables)."""
     scope = list(scope)
-    extra = [c for c in (width_col, seed_col) if c and c not in scope]
-    index = lsh_index(points.select(*scope, *extra, "id", "features"), width, seed,
-                      width_col=width_col, seed_col=seed_col, num_tables=num_tables,
-                      signature_length=signature_length)
-    index = materialize(index)
-    buckets = hashed_buckets(index, scope).drop("size")
-    members = index.join(buckets, [*scope, *BUCKET], "left_semi")
-    return tile_topk(members.select(*scope, *BUCKET, "id", "features"), [*scope, *BUCKET],
-                     scope, k, tile_rows=tile_rows)
+    if not scope:
+        return lsh_candidate_lists(
+            points.withColumn("_all", F.lit(0)), k, width, seed, ["_all"], width_col=width_col,
+            seed_col=seed_col, num_tables=num_tables, signature_length=signature_length,
+            tile_rows=tile_rows, k_col=k_col, dense_share=dense_share).drop("_all")
+    extra = [c for c in (width_col, seed_col, k_col) if c and c not in scope]
+    hashed = materialize(hash_points(
+        points.select(*scope, *extra, "id", "features"), width, seed, width_col=width_col,
+        seed_col=seed_col, num_tables=num_tables, signature_length=signature_length))
+    index = explode_tables(hashed.drop("features"))
+    plan = materialize(search_plan(index, scope, dense_share))
+    kcols = [k_col] if k_col else []
+    parts = []
+    dense = hashed.join(plan.where(F.col("dense")).select(*scope), scope, "left_semi")
+    sparse_index = index.join(plan.where(~F.col("dense")).select(*scope), scope, "left_semi")
+    keyed = dense.select(*scope, *kcols, "id", "features",
+                         F.concat("_k1", "_k2").alias("_keys"))
+    parts.append(tile_topk(keyed, scope, scope, k, tile_rows=tile_rows, k_col=k_col,
+                           keys_col="_keys"))
+    buckets = hashed_buckets(sparse_index, scope).drop("size")
+    members = sparse_index.join(buckets, [*scope, *BUCKET], "left_semi").join(
+        hashed.select(*scope, "id", "features"), [*scope, "id"])
+    parts.append(tile_topk(members.select(*scope, *BUCKET, *kcols, "id", "features"),
+                           [*scope, *BUCKET], scope, k, tile_rows=tile_rows, k_col=k_col))
+    return parts[0].unionByName(parts[1])
 
 
 def approx_knn(points: DataFrame, k: int, width=None, seed=DEFAULT_SEED, scope=(), *,
                width_col=None, seed_col=None, num_tables: int = NUM_TABLES,
-               signature_length: int = SIGNATURE_LENGTH, tile_rows: int = TILE_ROWS) -> DataFrame:
+               signature_length: int = SIGNATURE_LENGTH, tile_rows: int = TILE_ROWS,
+               k_col: str | None = None) -> DataFrame:
     """Each point's k nearest hash candidates, nearest first; may be fewer than k or none.
 
     Candidates are points sharing a whole signature in at least one table; their distances
-    are exact. Width and seed may be per-row columns that are part of ``scope``.
+    are exact. Width and seed may be per-row columns that are part of ``scope``. With
+    ``k_col`` (a column constant within a point set, at most ``k``) each set uses its own k.
     """
     _check_k(k)
     cands = lsh_candidate_lists(points, k, width, seed, scope, width_col=width_col,
                                 seed_col=seed_col, num_tables=num_tables,
-                                signature_length=signature_length, tile_rows=tile_rows)
+                                signature_length=signature_length, tile_rows=tile_rows,
+                                k_col=k_col)
     return rank_candidates(cands, scope, k, dedupe=True)
 
 

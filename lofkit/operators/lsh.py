@@ -104,12 +104,12 @@ def _hash_batches(width_col, seed_col, width, seed, num_tables, signature_length
     return run
 
 
-def lsh_index(points: DataFrame, width=None, seed=DEFAULT_SEED, *, width_col=None,
-              seed_col=None, num_tables: int = NUM_TABLES,
-              signature_length: int = SIGNATURE_LENGTH, keep_features: bool = True,
-              with_signature: bool = False) -> DataFrame:
-    """One row per point and hash table: the input columns plus ``table_id``, ``key1``,
-    ``key2`` (the bucket) and, when asked, the ``signature`` values.
+def hash_points(points: DataFrame, width=None, seed=DEFAULT_SEED, *, width_col=None,
+                seed_col=None, num_tables: int = NUM_TABLES,
+                signature_length: int = SIGNATURE_LENGTH,
+                with_signature: bool = False) -> DataFrame:
+    """The input rows plus ``_k1`` and ``_k2``: arrays of each table's two bucket keys (and
+    ``_sig``, the per-table signatures, when asked).
 
     ``width`` and ``seed`` are constants, or taken per row from ``width_col`` / ``seed_col``
     (a null seed means the default).
@@ -128,9 +128,15 @@ def lsh_index(points: DataFrame, width=None, seed=DEFAULT_SEED, *, width_col=Non
         fields.append(T.StructField("_sig", T.ArrayType(T.ArrayType(T.LongType()))))
     fn = _hash_batches(width_col, seed_col, width, seed, num_tables, signature_length,
                        with_signature)
-    hashed = src.mapInPandas(fn, T.StructType(fields))
-    zipped = [F.col("_k1"), F.col("_k2")] + ([F.col("_sig")] if with_signature else [])
-    keep = [c for c in src.columns if keep_features or c != "features"]
+    return src.mapInPandas(fn, T.StructType(fields))
+
+
+def explode_tables(hashed: DataFrame, keep_features: bool = True) -> DataFrame:
+    """One row per point and table from :func:`hash_points` output."""
+    with_sig = "_sig" in hashed.columns
+    zipped = [F.col("_k1"), F.col("_k2")] + ([F.col("_sig")] if with_sig else [])
+    keep = [c for c in hashed.columns if c not in ("_k1", "_k2", "_sig")
+            and (keep_features or c != "features")]
     exploded = hashed.select(*keep, F.posexplode(F.arrays_zip(*zipped)).alias("table_id", "_z"))
     cols = [
         *keep,
@@ -138,6 +144,18 @@ def lsh_index(points: DataFrame, width=None, seed=DEFAULT_SEED, *, width_col=Non
         F.col("_z._k1").alias("key1"),
         F.col("_z._k2").alias("key2"),
     ]
-    if with_signature:
+    if with_sig:
         cols.append(F.col("_z._sig").alias("signature"))
     return exploded.select(*cols)
+
+
+def lsh_index(points: DataFrame, width=None, seed=DEFAULT_SEED, *, width_col=None,
+              seed_col=None, num_tables: int = NUM_TABLES,
+              signature_length: int = SIGNATURE_LENGTH, keep_features: bool = True,
+              with_signature: bool = False) -> DataFrame:
+    """One row per point and hash table: the input columns plus ``table_id``, ``key1``,
+    ``key2`` (the bucket) and, when asked, the ``signature`` values."""
+    hashed = hash_points(points, width, seed, width_col=width_col, seed_col=seed_col,
+                         num_tables=num_tables, signature_length=signature_length,
+                         with_signature=with_signature)
+    return explode_tables(hashed, keep_features)

@@ -77,8 +77,25 @@ def _stack(features) -> np.ndarray:
     return np.stack([np.asarray(f, dtype=np.float64) for f in features])
 
 
+def _key_mask(keys1: np.ndarray, keys2: np.ndarray) -> np.ndarray:
+    """True where two points share a bucket in at least one table.
+
+    Each row of ``keys`` holds the first bucket key of every table, then the second.
+    """
+    tables = keys1.shape[1] // 2
+    mask = np.zeros((len(keys1), len(keys2)), dtype=bool)
+    for t in range(tables):
+        mask |= (np.equal.outer(keys1[:, t], keys2[:, t])
+                 & np.equal.outer(keys1[:, tables + t], keys2[:, tables + t]))
+    return mask
+
+
 def _make_kernel(sub_cols, scope_cols, k, ties):
-    """Builds the pandas function run once per pack of tiles."""
+    """Builds the pandas function run once per pack of tiles.
+
+    Optional input columns: ``_k`` (a per-group k instead of the constant) and ``_keys``
+    (bucket keys; only pairs sharing a bucket in some table are candidates).
+    """
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         out_cols = [*scope_cols, "id", "neighbor_id", "distance"]
@@ -90,21 +107,30 @@ def _make_kernel(sub_cols, scope_cols, k, ties):
         role = pdf["_role"].to_numpy()
         g1s = pdf["_g1"].to_numpy()
         g2s = pdf["_g2"].to_numpy()
+        ks = pdf["_k"].to_numpy() if "_k" in pdf.columns else None
+        keys = pdf["_keys"].to_numpy() if "_keys" in pdf.columns else None
         res_src, res_id, res_nid, res_d = [], [], [], []
         for idx in pdf.groupby(sub_cols, sort=False, dropna=False).indices.values():
             sid = ids[idx]
             g1, g2 = g1s[idx[0]], g2s[idx[0]]
+            kk = int(ks[idx[0]]) if ks is not None else k
+            kx = _stack(keys[idx]).astype(np.int64) if keys is not None else None
             if role[idx[0]] == 0:
                 x = _stack(feats[idx])
                 if g1 == g2:
                     dist = pairwise_distances(x, x)
-                    parts = [select_topk(dist, sid, sid, k, ties, sid[:, None] != sid[None, :])]
+                    valid = sid[:, None] != sid[None, :]
+                    if kx is not None:
+                        valid &= _key_mask(kx, kx)
+                    parts = [select_topk(dist, sid, sid, kk, ties, valid)]
                 else:
                     m = blk[idx] == g1
                     dist = pairwise_distances(x[m], x[~m])
+                    valid = None if kx is None else _key_mask(kx[m], kx[~m])
                     parts = [
-                        select_topk(dist, sid[m], sid[~m], k, ties),
-                        select_topk(dist.T, sid[~m], sid[m], k, ties),
+                        select_topk(dist, sid[m], sid[~m], kk, ties, valid),
+                        select_topk(dist.T, sid[~m], sid[m], kk, ties,
+                                    None if valid is None else valid.T),
                     ]
             else:
                 q = role[idx] == 1
@@ -113,7 +139,7 @@ def _make_kernel(sub_cols, scope_cols, k, ties):
                 x = _stack(feats[idx])
                 dist = pairwise_distances(x[q], x[~q])
                 valid = sid[q][:, None] != sid[~q][None, :]
-                parts = [select_topk(dist, sid[q], sid[~q], k, ties, valid)]
+                parts = [select_topk(dist, sid[q], sid[~q], kk, ties, valid)]
             for a, b, d in parts:
                 res_src.append(np.full(len(a), idx[0]))
                 res_id.append(a)
@@ -151,13 +177,16 @@ def _pack_column(key_cols, nb_small: bool, num_packs: int):
 
 
 def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "row",
-              tile_rows: int = TILE_ROWS) -> DataFrame:
+              tile_rows: int = TILE_ROWS, k_col: str | None = None,
+              keys_col: str | None = None) -> DataFrame:
     """Per-tile top-k candidates of every point against the other points of its group.
 
     ``points`` has ``group_cols + ['id', 'features']``; ids are unique within a group and
     features have one length per group. Returns ``scope_cols + [id, neighbor_id, distance]``,
     where each point's true top k within its group is contained in its rows. Groups of one
-    point are dropped.
+    point are dropped. ``k_col`` names a column giving the group's own k (at most ``k``);
+    ``keys_col`` names per-point bucket keys that restrict candidates to pairs sharing a
+    bucket in some hash table.
     """
     group_cols = list(group_cols)
     if not group_cols:
@@ -183,7 +212,9 @@ def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "ro
     sub_cols = [*group_cols, "_g1", "_g2"]
     blocks = blocks.withColumn(
         "_pack", _pack_column([F.col(c) for c in sub_cols], F.col("_nb") == 1, num_packs)
-    ).select("_pack", *sub_cols, "_blk", "_role", "id", "features")
+    ).select("_pack", *sub_cols, "_blk", "_role", "id", "features",
+             *([F.col(k_col).alias("_k")] if k_col else []),
+             *([F.col(keys_col).alias("_keys")] if keys_col else []))
     kernel = _make_kernel(sub_cols, scope_cols, k, ties)
     return blocks.groupBy("_pack").applyInPandas(kernel, _out_schema(points, scope_cols))
 

@@ -187,3 +187,21 @@ def test_tiles_equal_one_block(spark):
     tiled = {(r.id, r.rank): (r.neighbor_id, r.distance)
              for r in exact_knn(pts, 7, tile_rows=16).collect()}
     assert one == tiled
+
+
+def test_dense_and_bucket_searches_find_the_same_candidates(spark):
+    import random
+
+    from lofkit.operators.knn import lsh_candidate_lists
+    from lofkit.operators.tiles import rank_candidates
+
+    rnd = random.Random(12)
+    pts = spark.createDataFrame(
+        [(i % 2, i, [rnd.gauss(0, 1), rnd.gauss(0, 1)]) for i in range(300)],
+        "dataset int, id long, features array<double>")
+    got = {}
+    for share in (0.0, float("inf")):
+        c = lsh_candidate_lists(pts, 6, 8.0, 5, ["dataset"], dense_share=share)
+        e = rank_candidates(c, ["dataset"], 6, dedupe=True)
+        got[share] = {(r.id, r.rank): (r.neighbor_id, r.distance) for r in e.collect()}
+    assert got[0.0] == got[float("inf")] and len(got[0.0]) > 300
