@@ -61,19 +61,22 @@ DENSE_SHARE = 0.25
 
 def search_plan(index: DataFrame, scope=(), dense_share: float = DENSE_SHARE) -> DataFrame:
     """Per point set: ``n``, the pair work of its distinct buckets (sum of squared sizes) and
-    ``dense``, true when that work is at least ``dense_share`` of all n * n pairs.
+    ``dense``, true when that work is at least ``dense_share`` of all n * n pairs, and
+    ``one_bucket``, true when some bucket holds the whole set.
 
-    A dense set is searched once in tiles of the whole set with a shared-bucket mask; a sparse
-    one bucket by bucket. Both give the same candidates.
+    A dense set is searched once in tiles of the whole set with a shared-bucket mask (no mask
+    when one bucket holds the whole set, since every pair shares it); a sparse one bucket by
+    bucket. Both give the same candidates.
     """
     scope = list(scope)
     per_point = index.groupBy(*scope).agg(F.countDistinct("id").alias("n"))
     work = hashed_buckets(index, scope).groupBy(*scope).agg(
-        F.sum(F.col("size") * F.col("size")).alias("work"))
+        F.sum(F.col("size") * F.col("size")).alias("work"), F.max("size").alias("_max"))
     return per_point.join(work, scope, "left").select(
         *scope, "n", F.coalesce("work", F.lit(0)).alias("work"),
         (F.coalesce("work", F.lit(0)) >= F.lit(dense_share) * F.col("n") * F.col("n"))
-        .alias("dense"))
+        .alias("dense"),
+        (F.coalesce("_max", F.lit(0)) == F.col("n")).alias("one_bucket"))
 
 
 def lsh_candidate_lists(points: DataFrame, k: int, width=None, seed=DEFAULT_SEED, scope=(),
@@ -96,10 +99,10 @@ def lsh_candidate_lists(points: DataFrame, k: int, width=None, seed=DEFAULT_SEED
     plan = materialize(search_plan(index, scope, dense_share))
     kcols = [k_col] if k_col else []
     parts = []
-    dense = hashed.join(plan.where(F.col("dense")).select(*scope), scope, "left_semi")
+    dense = hashed.join(plan.where(F.col("dense")).select(*scope, "one_bucket"), scope)
     sparse_index = index.join(plan.where(~F.col("dense")).select(*scope), scope, "left_semi")
     keyed = dense.select(*scope, *kcols, "id", "features",
-                         F.concat("_k1", "_k2").alias("_keys"))
+                         F.when(~F.col("one_bucket"), F.concat("_k1", "_k2")).alias("_keys"))
     parts.append(tile_topk(keyed, scope, scope, k, tile_rows=tile_rows, k_col=k_col,
                            keys_col="_keys"))
     buckets = hashed_buckets(sparse_index, scope).drop("size")

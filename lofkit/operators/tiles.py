@@ -29,6 +29,8 @@ from lofkit.session import ship_package, shuffle_partitions
 
 TILE_ROWS = 1024
 PACKS_PER_PARTITION = 64
+SMALL_GROUP = 256
+PAIR_CHUNK = 1 << 21
 _LARGE_PACK_SPACE = 1 << 62
 
 
@@ -90,6 +92,63 @@ def _key_mask(keys1: np.ndarray, keys2: np.ndarray) -> np.ndarray:
     return mask
 
 
+def _pairs_topk(groups, ids, feats, ks, keys, k, ties):
+    """Top-k inside many small one-block groups in one vectorised pass per chunk of pairs.
+
+    Gives the same rows as running :func:`pairwise_distances` and :func:`select_topk` on each
+    group, without a Python step per group. Yields (pack row, id, neighbor id, distance).
+    """
+    sizes = np.array([len(g) for g in groups])
+    dims = np.array([len(feats[g[0]]) for g in groups])
+    for dim in np.unique(dims):
+        sel = np.flatnonzero(dims == dim)
+        chunk = np.cumsum(sizes[sel] * sizes[sel]) // PAIR_CHUNK
+        for c in np.unique(chunk):
+            gs = sel[chunk == c]
+            rows = np.concatenate([groups[i] for i in gs])
+            s = sizes[gs]
+            pt_start = np.repeat(np.cumsum(s) - s, s)
+            pt_size = np.repeat(s, s)
+            pi = np.repeat(np.arange(len(rows)), pt_size)
+            pj = pt_start[pi] + np.arange(len(pi)) - np.repeat(np.cumsum(pt_size) - pt_size,
+                                                                pt_size)
+            sid = ids[rows]
+            ok = sid[pi] != sid[pj]
+            if keys is not None:
+                with_keys = np.array([keys[r] is not None for r in rows])
+                if with_keys.any():
+                    kx = np.zeros((len(rows), len(keys[rows[with_keys][0]])), dtype=np.int64)
+                    kx[with_keys] = _stack(keys[rows[with_keys]]).astype(np.int64)
+                    t = kx.shape[1] // 2
+                    eq = kx[pi] == kx[pj]
+                    shared = (eq[:, :t] & eq[:, t:]).any(axis=1)
+                    ok &= shared | ~with_keys[pi]
+            pi, pj = pi[ok], pj[ok]
+            x = _stack(feats[rows])
+            acc = np.zeros(len(pi))
+            for j in range(dim):
+                diff = x[pi, j] - x[pj, j]
+                acc += diff * diff
+            d = np.sqrt(acc)
+            nid = sid[pj]
+            order = np.lexsort((nid, d, pi))
+            pi, d, nid = pi[order], d[order], nid[order]
+            if not len(pi):
+                continue
+            starts = np.flatnonzero(np.r_[True, pi[1:] != pi[:-1]])
+            counts = np.diff(np.r_[starts, len(pi)])
+            first = np.repeat(starts, counts)
+            kk = (ks[rows].astype(np.int64) if ks is not None
+                  else np.full(len(rows), k, dtype=np.int64))[pi]
+            pos = np.arange(len(pi)) - first
+            if ties == "row":
+                keep = pos < kk
+            else:
+                kth = d[np.minimum(first + kk - 1, len(pi) - 1)]
+                keep = (np.repeat(counts, counts) <= kk) | (d <= kth)
+            yield rows[pi[keep]], sid[pi[keep]], nid[keep], d[keep]
+
+
 def _make_kernel(sub_cols, scope_cols, k, ties):
     """Builds the pandas function run once per pack of tiles.
 
@@ -110,11 +169,23 @@ def _make_kernel(sub_cols, scope_cols, k, ties):
         ks = pdf["_k"].to_numpy() if "_k" in pdf.columns else None
         keys = pdf["_keys"].to_numpy() if "_keys" in pdf.columns else None
         res_src, res_id, res_nid, res_d = [], [], [], []
-        for idx in pdf.groupby(sub_cols, sort=False, dropna=False).indices.values():
+        groups = list(pdf.groupby(sub_cols, sort=False, dropna=False).indices.values())
+        small = [idx for idx in groups if len(idx) <= SMALL_GROUP and role[idx[0]] == 0
+                 and g1s[idx[0]] == g2s[idx[0]]]
+        if small:
+            for src, a, b, d in _pairs_topk(small, ids, feats, ks, keys, k, ties):
+                res_src.append(src)
+                res_id.append(a)
+                res_nid.append(b)
+                res_d.append(d)
+            done = {id(idx) for idx in small}
+            groups = [idx for idx in groups if id(idx) not in done]
+        for idx in groups:
             sid = ids[idx]
             g1, g2 = g1s[idx[0]], g2s[idx[0]]
             kk = int(ks[idx[0]]) if ks is not None else k
-            kx = _stack(keys[idx]).astype(np.int64) if keys is not None else None
+            kx = (_stack(keys[idx]).astype(np.int64)
+                  if keys is not None and keys[idx[0]] is not None else None)
             if role[idx[0]] == 0:
                 x = _stack(feats[idx])
                 if g1 == g2:
@@ -186,7 +257,7 @@ def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "ro
     where each point's true top k within its group is contained in its rows. Groups of one
     point are dropped. ``k_col`` names a column giving the group's own k (at most ``k``);
     ``keys_col`` names per-point bucket keys that restrict candidates to pairs sharing a
-    bucket in some hash table.
+    bucket in some hash table; null keys (for a whole group) mean no restriction.
     """
     group_cols = list(group_cols)
     if not group_cols:
