@@ -149,7 +149,7 @@ def _pairs_topk(groups, ids, feats, ks, keys, k, ties):
             yield rows[pi[keep]], sid[pi[keep]], nid[keep], d[keep]
 
 
-def _make_kernel(sub_cols, scope_cols, k, ties):
+def _make_kernel(sub_cols, scope_cols, k, ties, with_k=False):
     """Builds the pandas function run once per pack of tiles.
 
     Optional input columns: ``_k`` (a per-group k instead of the constant) and ``_keys``
@@ -157,7 +157,7 @@ def _make_kernel(sub_cols, scope_cols, k, ties):
     """
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        out_cols = [*scope_cols, "id", "neighbor_id", "distance"]
+        out_cols = [*scope_cols, "id", "neighbor_id", "distance", *(["_k"] if with_k else [])]
         if pdf.empty:
             return pd.DataFrame({c: [] for c in out_cols})
         feats = pdf["features"].to_numpy()
@@ -223,12 +223,14 @@ def _make_kernel(sub_cols, scope_cols, k, ties):
         out["id"] = np.concatenate(res_id)
         out["neighbor_id"] = np.concatenate(res_nid)
         out["distance"] = np.concatenate(res_d)
+        if with_k:
+            out["_k"] = ks[src].astype(np.int32)
         return out
 
     return kernel
 
 
-def _out_schema(df: DataFrame, scope_cols) -> T.StructType:
+def _out_schema(df: DataFrame, scope_cols, with_k: bool = False) -> T.StructType:
     fields = [df.schema[c] for c in scope_cols]
     return T.StructType(
         [
@@ -236,6 +238,7 @@ def _out_schema(df: DataFrame, scope_cols) -> T.StructType:
             T.StructField("id", T.LongType(), False),
             T.StructField("neighbor_id", T.LongType(), False),
             T.StructField("distance", T.DoubleType(), False),
+            *([T.StructField("_k", T.IntegerType(), False)] if with_k else []),
         ]
     )
 
@@ -255,7 +258,8 @@ def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "ro
     ``points`` has ``group_cols + ['id', 'features']``; ids are unique within a group and
     features have one length per group. Returns ``scope_cols + [id, neighbor_id, distance]``,
     where each point's true top k within its group is contained in its rows. Groups of one
-    point are dropped. ``k_col`` names a column giving the group's own k (at most ``k``);
+    point are dropped. ``k_col`` names a column giving the group's own k (at most ``k``),
+    returned as ``_k`` so that :func:`rank_candidates` keeps that many;
     ``keys_col`` names per-point bucket keys that restrict candidates to pairs sharing a
     bucket in some hash table; null keys (for a whole group) mean no restriction.
     """
@@ -286,8 +290,9 @@ def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "ro
     ).select("_pack", *sub_cols, "_blk", "_role", "id", "features",
              *([F.col(k_col).alias("_k")] if k_col else []),
              *([F.col(keys_col).alias("_keys")] if keys_col else []))
-    kernel = _make_kernel(sub_cols, scope_cols, k, ties)
-    return blocks.groupBy("_pack").applyInPandas(kernel, _out_schema(points, scope_cols))
+    kernel = _make_kernel(sub_cols, scope_cols, k, ties, with_k=bool(k_col))
+    return blocks.groupBy("_pack").applyInPandas(
+        kernel, _out_schema(points, scope_cols, with_k=bool(k_col)))
 
 
 def query_topk(queries: DataFrame, reference: DataFrame, group_cols, k: int,
@@ -340,23 +345,28 @@ def rank_candidates(cands: DataFrame, scope_cols, k: int, dedupe: bool = False,
                     ties: str = "row") -> DataFrame:
     """Merges per-tile candidates into each point's k nearest, as ranked edges.
 
-    ``ties='row'`` numbers neighbours 1..k by (distance, neighbor_id). With ``dedupe`` the same
+    ``ties='row'`` numbers neighbours 1..k by (distance, neighbor_id); a ``_k`` column (from
+    :func:`tile_topk` with ``k_col``) lowers k per point set. With ``dedupe`` the same
     pair found in several tiles counts once. ``ties='rank'`` keeps every neighbour tied with
     the k-th distance and gives tied entries the same rank.
     """
     scope_cols = list(scope_cols)
     part = [*scope_cols, "id"]
+    if "_k" in cands.columns:
+        limit = F.col("rank") <= F.least(F.col("_k"), F.lit(k))
+    else:
+        limit = F.col("rank") <= k
     if ties == "rank":
         if dedupe:
             raise ValueError("tie-inclusive ranking needs candidates without repeats")
         w = Window.partitionBy(*part).orderBy("distance")
-        ranked = cands.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
+        ranked = cands.withColumn("rank", F.rank().over(w)).where(limit)
         return ranked.select(*part, F.col("rank").cast("int").alias("rank"), "neighbor_id",
                              "distance")
     w = Window.partitionBy(*part).orderBy("distance", "neighbor_id")
     if dedupe:
-        ranked = cands.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
+        ranked = cands.withColumn("rank", F.dense_rank().over(w)).where(limit)
         ranked = ranked.dropDuplicates([*part, "rank"])
     else:
-        ranked = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        ranked = cands.withColumn("rank", F.row_number().over(w)).where(limit)
     return ranked.select(*part, F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")

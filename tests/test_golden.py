@@ -205,3 +205,35 @@ def test_dense_and_bucket_searches_find_the_same_candidates(spark):
         e = rank_candidates(c, ["dataset"], 6, dedupe=True)
         got[share] = {(r.id, r.rank): (r.neighbor_id, r.distance) for r in e.collect()}
     assert got[0.0] == got[float("inf")] and len(got[0.0]) > 300
+
+
+def test_per_set_width_seed_and_k_match_brute_force_at_any_tile_size(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from lofkit.operators.knn import approx_knn, candidate_pairs
+
+    rnd = random.Random(3)
+    pts = spark.createDataFrame(
+        [(ds, i, [rnd.gauss(0, 1), rnd.gauss(0, 1), rnd.gauss(0, 1)])
+         for ds, n in ((0, 260), (1, 90), (2, 30)) for i in range(n)],
+        "dataset int, id long, features array<double>")
+    sets = [(0, 4.0, 5, 9), (0, 16.0, 5, 4), (0, 1e6, 5, 2), (1, 16.0, 7, 6), (2, 32.0, 9, 3)]
+    params = spark.createDataFrame(sets, "dataset int, bucket_width double, seed long, kk int")
+    scope = ["dataset", "bucket_width", "seed"]
+    want = []
+    for ds, w, seed, kk in sets:
+        cp = candidate_pairs(pts.where(F.col("dataset") == ds), w, seed, ["dataset"])
+        both = cp.unionByName(cp.select("dataset", F.col("neighbor_id").alias("id"),
+                                        F.col("id").alias("neighbor_id"), "distance"))
+        r = both.withColumn("rank", F.row_number().over(
+            Window.partitionBy("dataset", "id").orderBy("distance", "neighbor_id")))
+        want += [(ds, w, seed, x.id, x.rank, x.neighbor_id)
+                 for x in r.where(F.col("rank") <= kk).collect()]
+    for tile_rows in (32, 1024):
+        e = approx_knn(pts.join(params, "dataset"), 9, None, None, scope,
+                       width_col="bucket_width", seed_col="seed", k_col="kk",
+                       tile_rows=tile_rows)
+        got = [tuple(r) for r in e.select(*scope, "id", "rank", "neighbor_id").collect()]
+        assert sorted(got) == sorted(want)
