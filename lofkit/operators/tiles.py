@@ -37,10 +37,12 @@ _LARGE_PACK_SPACE = 1 << 62
 def pairwise_distances(x1: np.ndarray, x2: np.ndarray) -> np.ndarray:
     """Euclidean distance matrix, accumulating squared differences in coordinate order."""
     acc = np.zeros((x1.shape[0], x2.shape[0]))
+    diff = np.empty_like(acc)
     for j in range(x1.shape[1]):
-        diff = np.subtract.outer(x1[:, j], x2[:, j])
-        acc += diff * diff
-    return np.sqrt(acc)
+        np.subtract.outer(x1[:, j], x2[:, j], out=diff)
+        np.multiply(diff, diff, out=diff)
+        acc += diff
+    return np.sqrt(acc, out=acc)
 
 
 def select_topk(dist, row_ids, col_ids, k, ties="row", valid=None):
@@ -82,13 +84,22 @@ def _stack(features) -> np.ndarray:
 def _key_mask(keys1: np.ndarray, keys2: np.ndarray) -> np.ndarray:
     """True where two points share a bucket in at least one table.
 
-    Each row of ``keys`` holds the first bucket key of every table, then the second.
+    Each row of ``keys`` holds the first bucket key of every table, then the second. Per
+    table, equal (first, second) key pairs get one small integer label, so one comparison of
+    labels decides whether two points share that table's bucket.
     """
     tables = keys1.shape[1] // 2
-    mask = np.zeros((len(keys1), len(keys2)), dtype=bool)
+    n1 = len(keys1)
+    both = np.concatenate([keys1, keys2])
+    mask = np.zeros((n1, len(keys2)), dtype=bool)
     for t in range(tables):
-        mask |= (np.equal.outer(keys1[:, t], keys2[:, t])
-                 & np.equal.outer(keys1[:, tables + t], keys2[:, tables + t]))
+        a, b = both[:, t], both[:, tables + t]
+        order = np.lexsort((b, a))
+        sa, sb = a[order], b[order]
+        new = np.r_[True, (sa[1:] != sa[:-1]) | (sb[1:] != sb[:-1])]
+        label = np.empty(len(a), dtype=np.int32)
+        label[order] = np.cumsum(new) - 1
+        mask |= np.equal.outer(label[:n1], label[n1:])
     return mask
 
 
@@ -198,11 +209,11 @@ def _make_kernel(sub_cols, scope_cols, k, ties, with_k=False):
                     m = blk[idx] == g1
                     dist = pairwise_distances(x[m], x[~m])
                     valid = None if kx is None else _key_mask(kx[m], kx[~m])
-                    parts = [
-                        select_topk(dist, sid[m], sid[~m], kk, ties, valid),
-                        select_topk(dist.T, sid[~m], sid[m], kk, ties,
-                                    None if valid is None else valid.T),
-                    ]
+                    parts = [select_topk(dist, sid[m], sid[~m], kk, ties, valid)]
+                    # the other direction reads the transposed matrices row by row
+                    dist = np.ascontiguousarray(dist.T)
+                    valid = None if valid is None else np.ascontiguousarray(valid.T)
+                    parts.append(select_topk(dist, sid[~m], sid[m], kk, ties, valid))
             else:
                 q = role[idx] == 1
                 if q.all() or not q.any():

@@ -61,3 +61,16 @@ def test_small_groups_match_matrix_kernel(ties, with_keys):
         want = _one_by_one(groups, ids_arr, feats_arr, per_group_k, keys_arr, 3, ties)
         got = _vectorised(groups, ids_arr, feats_arr, per_group_k, keys_arr, 3, ties)
         assert got == want
+
+
+def test_key_mask_equals_pairwise_key_comparison():
+    rng = np.random.default_rng(11)
+    for values in (2, 3, 50):
+        k1 = rng.integers(0, values, (60, 8))
+        k2 = rng.integers(0, values, (45, 8))
+        want = np.zeros((60, 45), dtype=bool)
+        for i in range(60):
+            for j in range(45):
+                want[i, j] = any(k1[i, t] == k2[j, t] and k1[i, 4 + t] == k2[j, 4 + t]
+                                 for t in range(4))
+        assert np.array_equal(_key_mask(k1, k2), want)
