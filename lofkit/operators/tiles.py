@@ -261,6 +261,16 @@ def _pack_column(key_cols, nb_small: bool, num_packs: int):
     return F.when(nb_small, small).otherwise(large)
 
 
+def _by_pack(rows: DataFrame) -> DataFrame:
+    """Spreads packs over exactly ``spark.sql.shuffle.partitions`` tasks.
+
+    The kernel's input is small in bytes but heavy in compute, so adaptive execution would
+    merge its partitions into too few tasks; an explicit partition count is kept as is, and
+    the grouping by pack reuses this partitioning without another shuffle.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "_pack")
+
+
 def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "row",
               tile_rows: int = TILE_ROWS, k_col: str | None = None,
               keys_col: str | None = None) -> DataFrame:
@@ -302,7 +312,7 @@ def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "ro
              *([F.col(k_col).alias("_k")] if k_col else []),
              *([F.col(keys_col).alias("_keys")] if keys_col else []))
     kernel = _make_kernel(sub_cols, scope_cols, k, ties, with_k=bool(k_col))
-    return blocks.groupBy("_pack").applyInPandas(
+    return _by_pack(blocks).groupBy("_pack").applyInPandas(
         kernel, _out_schema(points, scope_cols, with_k=bool(k_col)))
 
 
@@ -349,7 +359,8 @@ def query_topk(queries: DataFrame, reference: DataFrame, group_cols, k: int,
         "_pack", _pack_column([F.col(c) for c in sub_cols], small, num_packs)
     ).withColumn("_blk", F.col("_g1")).select("_pack", *sub_cols, "_blk", "_role", "id", "features")
     kernel = _make_kernel(sub_cols, scope_cols, k, ties)
-    return both.groupBy("_pack").applyInPandas(kernel, _out_schema(queries, scope_cols))
+    return _by_pack(both).groupBy("_pack").applyInPandas(kernel,
+                                                        _out_schema(queries, scope_cols))
 
 
 def rank_candidates(cands: DataFrame, scope_cols, k: int, dedupe: bool = False,
