@@ -1,8 +1,8 @@
 """Rule-based quality filter: counting rules and distribution divergence.
 
-The counting rules reject short and repetitive texts. The rest is compared with ordinary text of its
-language: how far are its characters' classes, and its choice among the language's commonest words, from
-those of the whole corpus? Each comparison is a Jensen-Shannon distance (0: equal, 1: nothing shared),
+The counting rules reject short and repetitive texts. The rest is compared with ordinary text: how far are
+its characters' classes from those of the corpus, and its choice among its language's commonest words from
+that of other texts in the language? Each comparison is a Jensen-Shannon distance (0: equal, 1: nothing shared),
 and each is made only for texts long enough to have a distribution.
 
 All of a document's figures come from one pass over its row; only the few language references are
@@ -11,7 +11,7 @@ aggregated across documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lofkit.llm.columns import SPACED_WORD, let
@@ -131,9 +131,10 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, most_repeated: flo
     bins = [f"{name}[{i}]" for name, size in (("classes", 6), ("common", len(COMMON_WORDS) * 16))
             for i in range(size)]
     sums = figures.groupBy("language").agg(*(F.sum(F.expr(b)).cast("double").alias(b) for b in bins))
+    every = Window.partitionBy()  # a row per language: their characters' classes are much alike
     reference = sums.select(
         F.col("language").alias("_language"),
-        F.array(*(F.col(f"`{b}`") for b in bins[:6])).alias("class_reference"),
+        F.array(*(F.sum(f"`{b}`").over(every) for b in bins[:6])).alias("class_reference"),
         F.array(*(F.col(f"`{b}`") for b in bins[6:])).alias("common"))
     reference = reference.select("_language", "class_reference", _common_of(F.col("_language"))
                                  .alias("word_reference"))
