@@ -72,7 +72,7 @@ def telling_terms(terms: list[np.ndarray], labels: np.ndarray, least_texts: int,
 
 
 def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, least_texts: int = 3,
-        least_gain: float = 6.6, rounds: int = 40, batch: int = 512, rate: float = 0.15, ridge: float = 1e-4, seed: int = 9
+        least_gain: float = 10.8, rounds: int = 40, batch: int = 512, rate: float = 0.4, ridge: float = 1e-4, seed: int = 9
         ) -> FactorizationMachine:
     """Trains on lists of distinct terms by adaptive gradient steps.
 
