@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lofkit.llm.columns import sample_labels
+from lofkit.llm.text_arrays import row_slices
 from lofkit.session import materialize
 
 BLOCK = 1024
@@ -80,7 +81,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int =
 def _sample_blocks(per_text: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A few blocks of each text, spread over the whole of it."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             rows: list[tuple[int, bytes]] = []
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
                 blocks = _blocks(text)
@@ -92,10 +93,11 @@ def _sample_blocks(per_text: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def _measure(model: CompressionModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Puts the three ``sizes`` and the ``score`` in the place of ``text``."""
+    """Puts the three ``sizes`` and the ``score`` in the place of ``text``, or beside a ``row`` that holds it."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = model.sizes(batch["text"].to_pylist())
+        for batch in row_slices(batches):
+            texts = batch["text"] if "text" in batch.schema.names else batch["row"].field("text")
+            sizes = model.sizes(texts.to_pylist())
             kept = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[n] for n in kept), pa.array(list(sizes), pa.list_(pa.float64())),
@@ -145,7 +147,7 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
 def keep_good_documents(docs: DataFrame, model: CompressionModel, least_score: float = 0.5) -> DataFrame:
     """The documents whose ``score`` is at least ``least_score``, with all their columns."""
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
-    rows = docs.select(row, "text")
-    fields = T.StructType([*rows.schema.fields[:1], *_SCORED.fields])
+    rows = docs.select(row)
+    fields = T.StructType([*rows.schema.fields, *_SCORED.fields])
     scored = rows.mapInArrow(_measure(model), fields)
     return scored.where(F.col("score") >= least_score).select("row.*")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lofkit.llm.text_arrays import row_slices
 from lofkit.session import materialize
 
 DIMENSIONS = 512
@@ -90,7 +91,7 @@ class LanguagePrototypes:
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One sum of unit text vectors for each language in a batch."""
-    for batch in batches:
+    for batch in row_slices(batches):
         vectors = text_vectors(batch["text"].to_pylist())
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
         names, which = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
@@ -124,7 +125,7 @@ def train_languages(docs: DataFrame, per_language: int = 2000) -> LanguageProtot
 def identify_languages(docs: DataFrame, prototypes: LanguagePrototypes) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every whole text; ``und`` for null and texts without letters."""
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             named, score = prototypes.predict(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(named, pa.string()), pa.array(score)],
                                              ["doc_id", "lang_pred", "score"])

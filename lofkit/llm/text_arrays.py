@@ -37,6 +37,13 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 
 
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
@@ -48,7 +55,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def text_slices(column: pa.Array, most_bytes: int = 1 << 21
+def text_slices(column: pa.Array, most_bytes: int = 1 << 20
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cuts a text column into runs of rows of about ``most_bytes`` (one longer text stays whole).
 
@@ -91,7 +98,7 @@ def words(data: np.ndarray, starts: np.ndarray, separators: bytes
     border = border[flags[border] & flags[border - 1]]  # one text's word touches the next text's
     begins[border] = closes[border] = True
     first, end = np.flatnonzero(begins), np.flatnonzero(closes)
-    powers, inverses = _powers(1 << n.bit_length())
+    powers, inverses = _powers(1 << max(20, n.bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers[:n], out=sums[1:])
     hashes = mix((sums[end] - sums[first]) * inverses[first])
