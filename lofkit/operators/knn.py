@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lofkit.operators.lsh import (
     DEFAULT_SEED,
@@ -161,7 +162,39 @@ def knn_against_reference(queries: DataFrame, reference: DataFrame, k: int, scop
     return rank_candidates(cands, scope, k)
 
 
-def candidate_pairs(points: DataFrame, width, seed=DEFAULT_SEED, scope=(), *,
+def neighbor_widths(points: DataFrame, k: int, scope, sample: int = 64,
+                    factor: float = 100.0) -> DataFrame:
+    """``scope + [width]``: a hash width for each point set that keeps most true neighbours.
+
+    At 100 times a neighbour's distance, 10 tables of 64 values miss it once in 10,000 times, at 50
+    times once in 80, while points much further away share no bucket. The distance is the median k-distance
+    of the ``sample`` points with the smallest hashed ids, each compared with its whole set. Sets
+    of fewer points or of copies only, where that is missing or 0, get width 1.
+    """
+    scope = list(scope)
+    first = Window.partitionBy(*scope).orderBy(F.xxhash64("id"), "id")
+    chosen = points.select(*scope, "id", "features").withColumn(
+        "_n", F.row_number().over(first)).where(F.col("_n") <= sample).drop("_n")
+    near = knn_against_reference(chosen, points, k, scope).where(F.col("rank") == k)
+    median = near.where(F.col("distance") > 0).groupBy(*scope).agg(
+        F.percentile_approx("distance", 0.5).alias("_d"))
+    return points.select(*scope).distinct().join(median, scope, "left").select(
+        *scope, F.coalesce(F.col("_d") * factor, F.lit(1.0)).alias("width"))
+
+
+def fitted_approx_knn(points: DataFrame, k: int, width=None, seed=DEFAULT_SEED,
+                      scope=()) -> DataFrame:
+    """:func:`approx_knn` at ``width`` or, without one, at each set's :func:`neighbor_widths`."""
+    if width is not None:
+        return approx_knn(points, k, width, seed, scope)
+    keys = list(scope) or ["_set"]
+    sets = points if scope else points.withColumn("_set", F.lit(0))
+    sized = materialize(sets.join(neighbor_widths(sets, k, keys), keys))
+    edges = approx_knn(sized, k, None, seed, [*keys, "width"], width_col="width")
+    return edges.select(*scope, "id", "rank", "neighbor_id", "distance")
+
+
+def candidate_pairs(points: DataFrame, width, seed=DEFAULT_SEED, scope=(), *, width_col=None,
                     num_tables: int = NUM_TABLES,
                     signature_length: int = SIGNATURE_LENGTH) -> DataFrame:
     """All unordered candidate pairs (id < neighbor_id) of each point set, with exact distance.
@@ -170,8 +203,9 @@ def candidate_pairs(points: DataFrame, width, seed=DEFAULT_SEED, scope=(), *,
     sizes; use :func:`approx_knn` for searches, which never emits the pairs.
     """
     scope = list(scope)
-    index = lsh_index(points.select(*scope, "id", "features"), width, seed,
-                      num_tables=num_tables, signature_length=signature_length)
+    extra = [width_col] if width_col else []
+    index = lsh_index(points.select(*scope, *extra, "id", "features"), width, seed,
+                      width_col=width_col, num_tables=num_tables, signature_length=signature_length)
     a = index.select(*scope, *BUCKET, "id", F.col("features").alias("fa"))
     b = index.select(*scope, *BUCKET, F.col("id").alias("neighbor_id"),
                      F.col("features").alias("fb"))

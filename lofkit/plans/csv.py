@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lofkit.operators import scoring as S
-from lofkit.operators.knn import approx_knn, exact_knn
+from lofkit.operators.knn import exact_knn, fitted_approx_knn
 from lofkit.operators.lsh import DEFAULT_SEED
 from lofkit.operators.ordering import score_order, top_n, with_positions
 from lofkit.operators.reports import explain_points
@@ -29,7 +29,6 @@ from lofkit.plans import sql_parts as Q
 log = logging.getLogger(__name__)
 
 DEFAULT_KS = (5, 10, 20)
-WIDE_BUCKETS = 1e12
 SCOPE = ["dataset"]
 
 
@@ -69,7 +68,7 @@ def load_points(lines: DataFrame, out_path: str | None = None) -> tuple[DataFram
     """
     report = materialize(C.validate(lines))
     rejected = C.rejected_datasets(report)
-    for r in rejected.orderBy("dataset").limit(50).collect():
+    for r in rejected.orderBy("dataset").toLocalIterator():  # one partition at a time
         log.warning("rejected dataset %s: %d invalid lines, first at %s line %d", r.dataset,
                     r.invalid_lines, r.first_bad_file, r.first_bad_line_no)
     pts = C.csv_points(lines, report)
@@ -94,7 +93,7 @@ def sweep_scores(points: DataFrame, ks, width=None, seed=DEFAULT_SEED, exact=Fal
     if exact:
         edges = exact_knn(points, ks[0], scope)
     else:
-        edges = approx_knn(points, ks[0], width, seed, scope)
+        edges = fitted_approx_knn(points, ks[0], width, seed, scope)
     edges = materialize(edges)
     return S.lof_sweep_shared(edges, ks, scope).select(
         *scope, F.col("k").cast("int").alias("k"), "id", "lof")
@@ -111,7 +110,7 @@ def csv_lof_sweep_exact(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS,
 
 
 def csv_lof_sweep_export(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS,
-                         width: float = WIDE_BUCKETS, seed: int = DEFAULT_SEED,
+                         width: float | None = None, seed: int = DEFAULT_SEED,
                          out_root: str | None = None) -> DataFrame:
     """Hashed LOF of every valid dataset at each k, written as ``LOF<z>`` per k (z = 0 for
     the largest k), each dataset one sorted file of ``(id,lof)`` lines."""
@@ -123,7 +122,7 @@ def csv_lof_sweep_export(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS,
 
 
 def csv_lof_sweep_shared_search(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS,
-                                width: float = WIDE_BUCKETS, seed: int = DEFAULT_SEED,
+                                width: float | None = None, seed: int = DEFAULT_SEED,
                                 out_root: str | None = None) -> DataFrame:
     """One hashed search per dataset at the largest k; smaller k use prefixes of its lists."""
     return csv_lof_sweep_export(spark, tables_dir, ks, width, seed, out_root)
@@ -160,11 +159,11 @@ def trace_point(edges: DataFrame, k: int, point_id: int = 0) -> DataFrame:
 
 
 def csv_lof_single_k_trace(spark: SparkSession, tables_dir: str, dataset: str | None = None,
-                           k: int = 10, width: float = WIDE_BUCKETS,
-                           seed: int = DEFAULT_SEED, show: bool = False) -> DataFrame:
+                           k: int = 10, width: float | None = None,
+                           seed: int = DEFAULT_SEED, show: bool = True) -> DataFrame:
     """Sorted hashed scores of one dataset at one k, with a trace of point 0."""
     dataset, pts = single_dataset_points(spark, tables_dir, dataset)
-    edges = materialize(approx_knn(pts.drop("dataset"), k, width, seed))
+    edges = materialize(fitted_approx_knn(pts.drop("dataset"), k, width, seed))
     trace = trace_point(edges, k, 0)
     if trace.limit(1).count() == 0:
         log.warning("point 0 of %s has no neighbour list; it cannot be traced", dataset)
@@ -178,14 +177,14 @@ def csv_lof_single_k_trace(spark: SparkSession, tables_dir: str, dataset: str |
 
 
 def csv_lof_sweep_preview(spark: SparkSession, tables_dir: str, dataset: str | None = None,
-                          ks=DEFAULT_KS, width: float = WIDE_BUCKETS,
+                          ks=DEFAULT_KS, width: float | None = None,
                           seed: int = DEFAULT_SEED, out_root: str | None = None,
-                          show: bool = False) -> DataFrame:
+                          show: bool = True) -> DataFrame:
     """Multi-k hashed scores of one dataset, writing ``newfile<z>.txt`` per k, with previews
     of the first list's size and the five lowest scores at each k."""
     ks = S.normalize_ks(ks)
     dataset, pts = single_dataset_points(spark, tables_dir, dataset)
-    edges = materialize(approx_knn(pts.drop("dataset"), ks[0], width, seed))
+    edges = materialize(fitted_approx_knn(pts.drop("dataset"), ks[0], width, seed))
     scores = materialize(S.lof_sweep_shared(edges, ks).select(
         F.col("k").cast("int").alias("k"), "id", "lof"))
     root = out_root or os.path.join(output_root(spark), f"preview-{uuid.uuid4().hex}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lofkit.operators.knn import approx_knn, complete_short_lists, exact_knn
+from lofkit.operators.knn import complete_short_lists, exact_knn, fitted_approx_knn
 from lofkit.operators.ordering import score_order, top_n, with_positions
 from lofkit.operators.scoring import lof, lof_sweep_shared, normalize_ks
 from lofkit.session import materialize
@@ -67,10 +67,10 @@ def customer_order_lof(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 def customer_order_lof_lsh(spark: SparkSession, tables_dir: str, k: int = 10,
-                           width: float = 1e9, seed: int = 7) -> DataFrame:
-    """Hashed search at ``width``; lists shorter than k are completed by exact search."""
+                           width: float | None = None, seed: int = 7) -> DataFrame:
+    """Hashed search at ``width`` (default: fitted to the data); lists shorter than k are completed by exact search."""
     pts = materialize(customer_points(read_table(spark, tables_dir, "orders")))
-    edges = approx_knn(pts, k, width, seed)
+    edges = fitted_approx_knn(pts, k, width, seed)
     edges = materialize(complete_short_lists(edges, pts, k))
     return lof(edges, k).select(F.col("id").alias("o_custkey"), "lof")
 

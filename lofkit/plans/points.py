@@ -21,6 +21,8 @@ from lofkit.operators.knn import (
     approx_knn,
     candidate_pairs,
     exact_knn,
+    fitted_approx_knn,
+    neighbor_widths,
 )
 from lofkit.operators.lsh import DEFAULT_SEED, lsh_index
 from lofkit.operators.novelty import fit_reference, score_queries
@@ -35,7 +37,6 @@ from lofkit.sources.text_output import score_lines, write_grouped_text
 from lofkit.plans import sql_parts as Q
 
 DEFAULT_KS = (5, 10, 20)
-WIDE_BUCKETS = 1e12
 SCOPE = ["dataset"]
 
 
@@ -64,28 +65,36 @@ def _as_points(df: DataFrame, *cols) -> DataFrame:
     return df.select("dataset", F.col("id").alias("point_id"), *cols)
 
 
+def with_widths(pts: DataFrame, width: float | None, k: int = 10) -> DataFrame:
+    """Adds the hash ``width``: the given one, or one fitted to each set's neighbour distances."""
+    if width is not None:
+        return pts.withColumn("width", F.lit(float(width)))
+    return pts.join(neighbor_widths(pts, k, SCOPE), SCOPE)
+
+
 def exact_knn_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     e = exact_knn(current_sets(spark, tables_dir), k, SCOPE)
     return _as_points(e, "rank", "neighbor_id", "distance")
 
 
 def approx_knn_job(spark: SparkSession, tables_dir: str, k: int = 10,
-                   width: float = WIDE_BUCKETS, seed: int = DEFAULT_SEED) -> DataFrame:
-    e = approx_knn(current_sets(spark, tables_dir), k, width, seed, SCOPE)
+                   width: float | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    e = fitted_approx_knn(current_sets(spark, tables_dir), k, width, seed, SCOPE)
     return _as_points(e, "rank", "neighbor_id", "distance")
 
 
-def lsh_index_job(spark: SparkSession, tables_dir: str, width: float = WIDE_BUCKETS,
+def lsh_index_job(spark: SparkSession, tables_dir: str, width: float | None = None,
                   seed: int = DEFAULT_SEED) -> DataFrame:
-    idx = lsh_index(current_sets(spark, tables_dir), width, seed, keep_features=False,
-                    with_signature=True)
+    pts = with_widths(current_sets(spark, tables_dir), width)
+    idx = lsh_index(pts, None, seed, width_col="width", keep_features=False, with_signature=True)
     return idx.select("dataset", F.col("id").alias("point_id"), "table_id", "signature",
                       "key1", "key2")
 
 
-def lsh_candidates(spark: SparkSession, tables_dir: str, width: float = WIDE_BUCKETS,
+def lsh_candidates(spark: SparkSession, tables_dir: str, width: float | None = None,
                    seed: int = DEFAULT_SEED) -> DataFrame:
-    pairs = candidate_pairs(current_sets(spark, tables_dir), width, seed, SCOPE)
+    pts = with_widths(current_sets(spark, tables_dir), width)
+    pairs = candidate_pairs(pts, None, seed, SCOPE, width_col="width")
     return pairs.select("dataset", F.col("id").alias("point_id"), "neighbor_id", "distance")
 
 
@@ -95,7 +104,7 @@ def set_scores(pts: DataFrame, ks, exact: bool = True, width=None, seed=DEFAULT_
     if exact:
         edges = exact_knn(pts, ks[0], SCOPE)
     else:
-        edges = approx_knn(pts, ks[0], width, seed, SCOPE)
+        edges = fitted_approx_knn(pts, ks[0], width, seed, SCOPE)
     edges = materialize(edges)
     return S.lof_sweep_shared(edges, ks, SCOPE).select(
         "dataset", F.col("k").cast("int").alias("k"), "id", "lof")
@@ -107,7 +116,7 @@ def points_lof_by_dataset(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS) -
 
 
 def points_lof_lsh_by_dataset(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS,
-                              width: float = WIDE_BUCKETS, seed: int = DEFAULT_SEED):
+                              width: float | None = None, seed: int = DEFAULT_SEED):
     s = set_scores(current_sets(spark, tables_dir), ks, exact=False, width=width, seed=seed)
     return s.select("dataset", "k", F.col("id").alias("point_id"), "lof")
 
@@ -366,33 +375,37 @@ def lsh_bucket_profile(spark: SparkSession, tables_dir: str, relative_width: flo
 
 def bucket_width_search(spark: SparkSession, tables_dir: str, k: int = 10,
                         target: float = 0.99, seed: int = DEFAULT_SEED,
-                        steps=(1 / 64, 1 / 16, 1 / 4, 1.0, 4.0)) -> DataFrame:
+                        first: float = 1 / 64, factor: float = 4.0) -> DataFrame:
     """Per dataset, the smallest tried width (a multiple of its diameter) at which at least
-    ``target`` of its points get a full list of k hash candidates."""
+    ``target`` of its points get a full list of k hash candidates.
+
+    The width starts at ``first`` diameters and grows by ``factor`` until the target is met, which
+    is certain once one bucket holds the whole set. Sets of at most k points, which can have no full
+    list, are tried once and get no choice.
+    """
     pts = current_sets(spark, tables_dir)
-    diam = materialize(diameters(pts))
-    remaining = pts.select("dataset").distinct()
-    out = None
-    for step in steps:
-        w = diam.join(remaining, "dataset", "left_semi").select(
-            "dataset", (F.greatest("diameter", F.lit(1e-12)) * step).alias("width"))
-        sub = pts.join(w, "dataset")
-        edges = approx_knn(sub, k, None, seed, ["dataset", "width"], width_col="width")
+    sizes = pts.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"))
+    remaining = materialize(diameters(pts).join(sizes, "dataset"))
+    out, step = None, first
+    while remaining.limit(1).count():
+        w = remaining.select("dataset", "diameter", "_n",
+                             (F.greatest("diameter", F.lit(1e-12)) * step).alias("width"))
+        edges = approx_knn(pts.join(w.select("dataset", "width"), "dataset"), k, None, seed,
+                           ["dataset", "width"], width_col="width")
         full = edges.where(F.col("rank") == k).groupBy("dataset").agg(
             F.count(F.lit(1)).alias("_full"))
-        n = pts.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"))
-        res = materialize(w.join(n, "dataset").join(full, "dataset", "left").select(
-            "dataset", F.lit(step).alias("relative_width"), "width",
-            (F.coalesce("_full", F.lit(0)) / F.col("_n")).alias("full_list_share")))
-        out = res if out is None else out.unionByName(res)
-        remaining = res.where(F.col("full_list_share") < target).select("dataset")
-        if remaining.limit(1).count() == 0:
-            break
-    best = out.where(F.col("full_list_share") >= target).groupBy("dataset").agg(
-        F.min("relative_width").alias("_best"))
-    return out.join(best, "dataset", "left").withColumn(
-        "chosen", F.coalesce(F.col("relative_width") == F.col("_best"), F.lit(False))
-    ).drop("_best")
+        res = materialize(w.join(full, "dataset", "left").withColumn(
+            "full_list_share", F.coalesce("_full", F.lit(0)) / F.col("_n")))
+        tried = res.select("dataset", F.lit(step).alias("relative_width"), "width",
+                           "full_list_share", (F.col("full_list_share") >= target).alias("chosen"))
+        out = tried if out is None else out.unionByName(tried)
+        remaining = res.where((F.col("full_list_share") < target) & (F.col("_n") > k)).select(
+            "dataset", "diameter", "_n")
+        step *= factor
+    if out is None:
+        return spark.createDataFrame([], "dataset string, relative_width double, width double, "
+                                         "full_list_share double, chosen boolean")
+    return out
 
 
 def exact_vs_lsh_score_gap(spark: SparkSession, tables_dir: str, k: int = 10,
