@@ -86,6 +86,12 @@ def csv_to_points(spark: SparkSession, tables_dir: str, out_path: str | None = N
     return pts
 
 
+def csv_files_to_points(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered feature vectors of every valid dataset in a folder with one subfolder of headerless CSV
+    files per dataset. Each rejected dataset is logged with its first invalid line."""
+    return load_points(C.read_csv_folder(spark, path))[0].select("dataset", "id", "features")
+
+
 def sweep_scores(points: DataFrame, ks, width=None, seed=DEFAULT_SEED, exact=False,
                  scope=SCOPE) -> DataFrame:
     """``scope + [k, id, lof]`` from one search at the largest k."""

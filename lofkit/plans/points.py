@@ -121,6 +121,40 @@ def points_lof_lsh_by_dataset(spark: SparkSession, tables_dir: str, ks=DEFAULT_K
     return s.select("dataset", "k", F.col("id").alias("point_id"), "lof")
 
 
+def scaled_sets(pts: DataFrame, scaling: str = "zscore") -> DataFrame:
+    """``pts`` with each feature scaled over its dataset; a feature with one value becomes 0.
+
+    ``zscore`` subtracts the mean and divides by the standard deviation; ``minmax`` maps to 0..1.
+    """
+    x = F.col("x")
+    center, spread = {"zscore": (F.avg(x), F.stddev_pop(x)),
+                      "minmax": (F.min(x), F.max(x) - F.min(x))}[scaling]
+    by_feature = pts.select("dataset", F.posexplode("features").alias("j", "x")).groupBy("dataset", "j").agg(
+        center.alias("center"), F.when(F.max(x) > F.min(x), spread).alias("spread"))
+    scales = by_feature.groupBy("dataset").agg(
+        F.array_sort(F.collect_list(F.struct("j", "center", "spread"))).alias("_scales"))
+    scaled = F.zip_with("features", "_scales", lambda v, s: F.coalesce(
+        (v - s["center"]) / s["spread"], F.lit(0.0)))
+    return pts.join(scales, "dataset").withColumn("features", scaled).drop("_scales")
+
+
+def scaled_feature_lof(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS,
+                       scaling: str = "zscore") -> DataFrame:
+    """Exact scores after scaling, so that columns with large ranges don't drown the others."""
+    pts = materialize(scaled_sets(current_sets(spark, tables_dir), scaling))
+    return set_scores(pts, ks).select("dataset", "k", F.col("id").alias("point_id"), "lof")
+
+
+def lof_max_over_k(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS) -> DataFrame:
+    """Each point's highest score over several neighbourhood sizes, NaN aside, and the smallest k with it."""
+    scores = set_scores(current_sets(spark, tables_dir), ks).where(~F.isnan("lof"))
+    best = scores.groupBy("dataset", "id").agg(
+        F.max(F.struct("lof", (-F.col("k")).alias("k"))).alias("best"),
+        F.count(F.lit(1)).cast("int").alias("ks_scored"))
+    return best.select("dataset", F.col("id").alias("point_id"), F.col("best.lof").alias("max_lof"),
+                       (-F.col("best.k")).alias("k_at_max"), "ks_scored")
+
+
 def scores_at(spark, tables_dir, k: int) -> DataFrame:
     """``dataset, id, lof`` with exact neighbours at one k."""
     return materialize(set_scores(current_sets(spark, tables_dir), [k]).drop("k"))

@@ -14,11 +14,12 @@ not depend on how the files were split or read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lofkit.functions.numeric import DECIMAL_CELL, is_finite
+from lofkit.session import materialize
 
 ROW_CHUNK = 1 << 16
 _STRICT = DECIMAL_CELL[:-1] + r"\z"
@@ -139,3 +140,25 @@ def rejected_datasets(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") == "rejected").select(
         "dataset", "invalid_lines", "first_bad_file", "first_bad_line_no"
     )
+
+
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files in ``path/<dataset>/``: ``dataset, file_name, line_no, line``.
+
+    Only a line feed ends a line; blank lines and the first one count. Large files are read in blocks by
+    several tasks: a line's number is its rank in its block plus the lines of the file's earlier blocks.
+    """
+    meta = F.col("_metadata")
+    rows = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("value").alias("line"), meta["file_path"].alias("_path"),
+        meta["file_block_start"].alias("_block"), F.monotonically_increasing_id().alias("_at"))
+    rows = materialize(rows)
+    counts = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_c").over(earlier), F.lit(0))).drop("_c")
+    rank = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_at"))
+    parts = F.split(F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B"))), "/")
+    dataset, name = F.element_at(parts, -2), F.element_at(parts, -1)
+    return rows.withColumn("_rank", rank).join(counts, ["_path", "_block"]).select(
+        dataset.alias("dataset"), F.concat(dataset, F.lit("/"), name).alias("file_name"),
+        (F.col("_before") + F.col("_rank")).cast("bigint").alias("line_no"), "line")
