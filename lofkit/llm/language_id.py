@@ -2,7 +2,8 @@
 
 Every letter has a random vector of +1 and -1. A run of three letters is their product, with each letter's
 vector rotated by its place in the run (binding); a text is the sum of its runs (bundling), and so is a
-language's prototype. A text has the language whose prototype makes the smallest angle with it.
+language's prototype. Runs count by the logarithm of their number, so that one phrase repeated many times doesn't
+drown the rest. A text has the language whose prototype makes the smallest angle with it.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
         number[used] = np.arange(len(used))
         counts = np.stack([np.bincount(number[c], minlength=max(len(used), 1)) for c in codes])
         if len(used):
-            out[start:start + step] = counts.astype(np.float32) @ _run_vectors(used)
+            out[start:start + step] = np.log1p(counts.astype(np.float32)) @ _run_vectors(used)
     return out
 
 
