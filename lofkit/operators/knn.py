@@ -96,8 +96,14 @@ def lsh_candidate_lists(points: DataFrame, k: int, width=None, seed=DEFAULT_SEED
     hashed = materialize(hash_points(
         points.select(*scope, *extra, "id", "features"), width, seed, width_col=width_col,
         seed_col=seed_col, num_tables=num_tables, signature_length=signature_length))
+    plan = materialize(search_plan(explode_tables(hashed.drop("features")), scope, dense_share))
+    return hashed_candidate_lists(hashed, plan, k, scope, tile_rows, k_col)
+
+
+def hashed_candidate_lists(hashed: DataFrame, plan: DataFrame, k: int, scope,
+                           tile_rows: int = TILE_ROWS, k_col: str | None = None) -> DataFrame:
+    """Per-tile top-k candidates of hashed points, for the point sets in ``plan``."""
     index = explode_tables(hashed.drop("features"))
-    plan = materialize(search_plan(index, scope, dense_share))
     kcols = [k_col] if k_col else []
     parts = []
     dense = hashed.join(plan.where(F.col("dense")).select(*scope, "one_bucket"), scope)

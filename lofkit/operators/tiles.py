@@ -20,15 +20,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from lofkit.session import ship_package, shuffle_partitions
+from lofkit.session import materialize, ship_package, shuffle_partitions
 
 TILE_ROWS = 1024
 PACKS_PER_PARTITION = 64
+PACK_ROWS = 8 * TILE_ROWS
 SMALL_GROUP = 256
 PAIR_CHUNK = 1 << 21
 _LARGE_PACK_SPACE = 1 << 62
@@ -261,6 +262,11 @@ def _pack_column(key_cols, nb_small: bool, num_packs: int):
     return F.when(nb_small, small).otherwise(large)
 
 
+def _num_packs(spark: SparkSession, rows: int) -> int:
+    """How many Python calls share the small groups: about ``PACK_ROWS`` rows each at most."""
+    return max(shuffle_partitions(spark) * PACKS_PER_PARTITION, -(-rows // PACK_ROWS))
+
+
 def _by_pack(rows: DataFrame) -> DataFrame:
     """Spreads packs over exactly ``spark.sql.shuffle.partitions`` tasks.
 
@@ -289,14 +295,15 @@ def tile_topk(points: DataFrame, group_cols, scope_cols, k: int, ties: str = "ro
         points, group_cols = points.withColumn("_all", F.lit(0)), ["_all"]
     spark = points.sparkSession
     ship_package(spark)
-    num_packs = shuffle_partitions(spark) * PACKS_PER_PARTITION
-    sizes = (
+    sizes = materialize(
         points.groupBy(*group_cols)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2)
         .withColumn("_nb", F.ceil(F.col("_n") / F.lit(tile_rows)).cast("int"))
-        .drop("_n")
     )
+    small_rows = sizes.where(F.col("_nb") == 1).agg(F.sum("_n")).first()[0] or 0
+    num_packs = _num_packs(spark, small_rows)
+    sizes = sizes.drop("_n")
     blocks = (
         points.join(sizes, group_cols)
         .withColumn("_blk", F.pmod(F.xxhash64("id", F.lit(17)), F.col("_nb")).cast("int"))
@@ -330,15 +337,17 @@ def query_topk(queries: DataFrame, reference: DataFrame, group_cols, k: int,
             "_all", F.lit(0))
         group_cols = ["_all"]
     ship_package(queries.sparkSession)
-    num_packs = shuffle_partitions(queries.sparkSession) * PACKS_PER_PARTITION
     qn = queries.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nq"))
     rn = reference.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nr"))
-    sizes = (
+    sizes = materialize(
         qn.join(rn, group_cols)
         .withColumn("_nbq", F.ceil(F.col("_nq") / F.lit(tile_rows)).cast("int"))
         .withColumn("_nbr", F.ceil(F.col("_nr") / F.lit(tile_rows)).cast("int"))
-        .drop("_nq", "_nr")
     )
+    small = (F.col("_nbq") == 1) & (F.col("_nbr") == 1)
+    small_rows = sizes.where(small).agg(F.sum(F.col("_nq") + F.col("_nr"))).first()[0] or 0
+    num_packs = _num_packs(queries.sparkSession, small_rows)
+    sizes = sizes.drop("_nq", "_nr")
     q = (
         queries.join(sizes, group_cols)
         .withColumn("_g1", F.pmod(F.xxhash64("id", F.lit(17)), F.col("_nbq")).cast("int"))
@@ -354,7 +363,6 @@ def query_topk(queries: DataFrame, reference: DataFrame, group_cols, k: int,
     sub_cols = [*group_cols, "_g1", "_g2"]
     cols = [*sub_cols, "_nbq", "_nbr", "_role", "id", "features"]
     both = q.select(*cols).unionByName(r.select(*cols))
-    small = (F.col("_nbq") == 1) & (F.col("_nbr") == 1)
     both = both.withColumn(
         "_pack", _pack_column([F.col(c) for c in sub_cols], small, num_packs)
     ).withColumn("_blk", F.col("_g1")).select("_pack", *sub_cols, "_blk", "_role", "id", "features")
@@ -375,7 +383,8 @@ def rank_candidates(cands: DataFrame, scope_cols, k: int, dedupe: bool = False,
     scope_cols = list(scope_cols)
     part = [*scope_cols, "id"]
     if "_k" in cands.columns:
-        limit = F.col("rank") <= F.least(F.col("_k"), F.lit(k))
+        # the constant bound lets Spark drop rows before the shuffle
+        limit = (F.col("rank") <= k) & (F.col("rank") <= F.col("_k"))
     else:
         limit = F.col("rank") <= k
     if ties == "rank":
