@@ -156,9 +156,9 @@ def lof_sweep_shared(edges: DataFrame, ks: Iterable[int], keys=()) -> DataFrame:
 def lof_sweep_independent(search, ks: Iterable[int], keys=()) -> DataFrame:
     """``keys + [k, id, lof]``, running ``search(k)`` separately for each k, largest first.
 
-    ``search`` returns an edge table for a given k. With a deterministic search this equals
-    :func:`lof_sweep_shared` at several times the cost; it is kept for searches whose result
-    depends on k in other ways.
+    ``search`` returns an edge table for a given k. If it finds the same neighbours at every k, this
+    equals :func:`lof_sweep_shared` at several times the cost; it is meant for searches that draw
+    anew for each k.
     """
     out = None
     for k in normalize_ks(ks):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,19 @@ def csv_lof_sweep_shared_search(spark: SparkSession, tables_dir: str, ks=DEFAULT
     return csv_lof_sweep_export(spark, tables_dir, ks, width, seed, out_root)
 
 
+def csv_lof_sweep_independent(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS,
+                              width: float | None = None, seed: int = DEFAULT_SEED,
+                              out_root: str | None = None) -> DataFrame:
+    """Hashed LOF with a search of its own for each k, so that one unlucky search can't affect
+    every k. Each k draws its hashes from a seed made of ``seed`` and k."""
+    pts, _ = load_points(_lines(spark, tables_dir))
+    scores = materialize(S.lof_sweep_independent(
+        lambda k: fitted_approx_knn(pts, k, width, zlib.crc32(f"{seed} {k}".encode()), SCOPE), ks, SCOPE))
+    root = out_root or os.path.join(output_root(spark), f"csv-independent-{uuid.uuid4().hex}")
+    write_scores_by_k(scores, root, ks, group_cols=SCOPE)
+    return scores
+
+
 def single_dataset_points(spark, tables_dir, dataset):
     lines = _lines(spark, tables_dir)
     if dataset is None:

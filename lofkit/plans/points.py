@@ -24,6 +24,7 @@ from lofkit.operators.knn import (
     fitted_approx_knn,
     neighbor_widths,
 )
+from lofkit.operators.dedup import distinct_neighbor_lof
 from lofkit.operators.lsh import DEFAULT_SEED, lsh_index
 from lofkit.operators.novelty import fit_reference, score_queries
 from lofkit.operators.ordering import running_totals, score_order, top_n, with_positions
@@ -121,6 +122,13 @@ def points_lof_lsh_by_dataset(spark: SparkSession, tables_dir: str, ks=DEFAULT_K
     return s.select("dataset", "k", F.col("id").alias("point_id"), "lof")
 
 
+def points_lof_distinct(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS) -> DataFrame:
+    """Scores that count distinct neighbouring vectors, so that many identical readings don't make
+    densities infinite."""
+    s = distinct_neighbor_lof(current_sets(spark, tables_dir), ks, SCOPE)
+    return s.select("dataset", "k", F.col("id").alias("point_id"), "lof")
+
+
 def scaled_sets(pts: DataFrame, scaling: str = "zscore") -> DataFrame:
     """``pts`` with each feature scaled over its dataset; a feature with one value becomes 0.
 
@@ -276,11 +284,13 @@ def watch_list_scores(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     return j.select("point_id", "typed_dataset", "dataset", "lof", status.alias("status"))
 
 
-def default_cutoff(points: DataFrame):
-    """80% of the way through the load times, as a zone-free timestamp column literal: a
-    reference of older rows and newer rows to test."""
+def default_cutoff(points: DataFrame, share: float = 0.8):
+    """``share`` of the way through the load times, as a timestamp column literal: it parts older
+    rows from newer ones. An empty table has no load times; then the cutoff is null."""
     r = points.agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).first()
-    t = r.a + (r.b - r.a) * 0.8
+    if r.a is None:
+        return F.lit(None).cast(points.schema["loaded_at"].dataType)
+    t = r.a + (r.b - r.a) * share
     return F.lit(t.isoformat(sep=" ")).cast(points.schema["loaded_at"].dataType)
 
 
