@@ -77,7 +77,8 @@ def test_outliers_are_explained_and_grouped(spark, tables, readings):
         lists, scores = brute(sets[s])
         best = sorted(scores, key=lambda p: (-scores[p], p))[:5]
         for r in (r for r in rows if r.dataset == s):
-            assert r.point_id == best[r["rank"] - 1] and r.features == sets[s][r.point_id]
+            assert r.lof == pytest.approx(scores[r.point_id])  # ties may come either way
+            assert r.lof == pytest.approx(scores[best[r["rank"] - 1]]) and r.features == sets[s][r.point_id]
             assert [n.neighbor_id for n in r.neighbors] == [o for _, o in lists[r.point_id]]
             assert r.lof == pytest.approx(np.mean([n.density_ratio for n in r.neighbors]))
     groups = {r.point_id: r for r in reviews.outlier_groups(spark, tables, K, 1.2).collect()}
