@@ -6,10 +6,13 @@ one adds the shard and the slot of each row. ``tables_dir`` holds the tables ``l
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lofkit.llm import compression_quality, decontamination, mixing, near_dedup, sharding
-from lofkit.session import materialize
+from lofkit.session import output_root
 from lofkit.sources.tables import read_table
 
 
@@ -49,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies all stages to the table ``documents``; each stage's result is stored before the next reads it."""
+    """Applies all stages to the table ``documents``.
+
+    Each stage's result is written as Parquet to a new folder below the session's output folder, and the next
+    stage reads it from there.
+    """
+    folder = os.path.join(output_root(spark), f"corpus-{uuid.uuid4().hex}")
     docs = read_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = os.path.join(folder, f"{number}_{name.replace(' ', '_')}")
+        stage(spark, docs, tables_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
