@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lofkit.operators.knn import complete_short_lists, exact_knn, fitted_approx_knn
+from lofkit.operators.cells import few_dimension_knn
+from lofkit.operators.knn import complete_short_lists, fitted_approx_knn
 from lofkit.operators.ordering import score_order, top_n, with_positions
 from lofkit.operators.scoring import lof, lof_sweep_shared, normalize_ks
 from lofkit.session import materialize
@@ -55,7 +56,7 @@ def customer_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_scores(orders: DataFrame, k: int = 10) -> DataFrame:
     """``id, lof`` with exact neighbours."""
-    edges = materialize(exact_knn(customer_points(orders), k))
+    edges = materialize(few_dimension_knn(customer_points(orders), k))
     return lof(edges, k)
 
 
@@ -80,7 +81,7 @@ def customer_order_lof_sweep(spark: SparkSession, tables_dir: str,
     """Scores for several k from one exact search at the largest k."""
     ks = normalize_ks(ks)
     pts = customer_points(read_table(spark, tables_dir, "orders"))
-    edges = materialize(exact_knn(pts, ks[0]))
+    edges = materialize(few_dimension_knn(pts, ks[0]))
     return lof_sweep_shared(edges, ks).select(
         F.col("k").cast("int").alias("k"), F.col("id").alias("o_custkey"), "lof"
     )
