@@ -82,7 +82,7 @@ def _stack(features) -> np.ndarray:
     return np.stack([np.asarray(f, dtype=np.float64) for f in features])
 
 
-def _key_mask(keys1: np.ndarray, keys2: np.ndarray) -> np.ndarray:
+def shared_buckets(keys1: np.ndarray, keys2: np.ndarray) -> np.ndarray:
     """True where two points share a bucket in at least one table.
 
     Each row of ``keys`` holds the first bucket key of every table, then the second. Per
@@ -204,12 +204,12 @@ def _make_kernel(sub_cols, scope_cols, k, ties, with_k=False):
                     dist = pairwise_distances(x, x)
                     valid = sid[:, None] != sid[None, :]
                     if kx is not None:
-                        valid &= _key_mask(kx, kx)
+                        valid &= shared_buckets(kx, kx)
                     parts = [select_topk(dist, sid, sid, kk, ties, valid)]
                 else:
                     m = blk[idx] == g1
                     dist = pairwise_distances(x[m], x[~m])
-                    valid = None if kx is None else _key_mask(kx[m], kx[~m])
+                    valid = None if kx is None else shared_buckets(kx[m], kx[~m])
                     parts = [select_topk(dist, sid[m], sid[~m], kk, ties, valid)]
                     # the other direction reads the transposed matrices row by row
                     dist = np.ascontiguousarray(dist.T)

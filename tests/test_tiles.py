@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lofkit.operators.tiles import _key_mask, _pairs_topk, pairwise_distances, select_topk
+from lofkit.operators.tiles import shared_buckets, _pairs_topk, pairwise_distances, select_topk
 
 
 def _one_by_one(groups, ids, feats, ks, keys, k, ties):
@@ -16,7 +16,7 @@ def _one_by_one(groups, ids, feats, ks, keys, k, ties):
         valid = sid[:, None] != sid[None, :]
         if keys is not None and keys[idx[0]] is not None:
             kx = np.stack([np.asarray(v) for v in keys[idx]]).astype(np.int64)
-            valid &= _key_mask(kx, kx)
+            valid &= shared_buckets(kx, kx)
         kk = int(ks[idx[0]]) if ks is not None else k
         a, b, d = select_topk(pairwise_distances(x, x), sid, sid, kk, ties, valid)
         rows += list(zip(a.tolist(), b.tolist(), d.tolist()))
@@ -63,7 +63,7 @@ def test_small_groups_match_matrix_kernel(ties, with_keys):
         assert got == want
 
 
-def test_key_mask_equals_pairwise_key_comparison():
+def test_shared_buckets_equal_pairwise_key_comparison():
     rng = np.random.default_rng(11)
     for values in (2, 3, 50):
         k1 = rng.integers(0, values, (60, 8))
@@ -73,4 +73,4 @@ def test_key_mask_equals_pairwise_key_comparison():
             for j in range(45):
                 want[i, j] = any(k1[i, t] == k2[j, t] and k1[i, 4 + t] == k2[j, 4 + t]
                                  for t in range(4))
-        assert np.array_equal(_key_mask(k1, k2), want)
+        assert np.array_equal(shared_buckets(k1, k2), want)
