@@ -31,14 +31,18 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
 
 
 def sample_labels(labels: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows ``(doc_id, label)`` of each label 0 and 1.
+    """At most ``per_label`` rows ``(doc_id, label, weight)`` of each label 0 and 1.
 
-    The rows with the smallest hashed ids are taken, so reruns agree. The result holds at most
+    ``weight`` is how many labelled rows each one stands for, so that a model fitted with it learns how common
+    the labels are among all rows, not in the sample. The rows with the smallest hashed ids are taken, so reruns agree. The result holds at most
     ``2 * per_label`` rows, which is what allows a broadcast join with the documents.
     """
     rows = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
+    counts = {int(r["label"]): r["count"] for r in
+              rows.where(F.col("label").isin(0, 1)).groupBy("label").count().collect()}  # two rows at most
     parts = [rows.where(F.col("label") == value)
-                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for value in (0, 1)]
+                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+                 .withColumn("weight", F.lit(max(1.0, counts.get(value, 0) / per_label))) for value in (0, 1)]
     return materialize(parts[0].unionByName(parts[1]))
 
 

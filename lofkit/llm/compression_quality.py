@@ -68,13 +68,14 @@ def _features(sizes: np.ndarray) -> np.ndarray:
                      (bad - good) / np.maximum(plain, 1), np.minimum(bad, good) / np.maximum(plain, 1)], 1)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int = 30) -> np.ndarray:
-    """Newton's method for a logistic curve with a small ridge."""
-    weights = np.zeros(x.shape[1])
+def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.1, rounds: int = 30
+                 ) -> np.ndarray:
+    """Newton's method for a logistic curve with a small ridge. Each row counts in proportion to ``counts``."""
+    weights, share = np.zeros(x.shape[1]), counts / counts.mean()
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
-        weights += np.linalg.solve(curve, x.T @ (y - p) - ridge * weights)
+        curve = (x * (share * p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
+        weights += np.linalg.solve(curve, x.T @ (share * (y - p)) - ridge * weights)
     return weights
 
 
@@ -110,12 +111,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4000, per
     """Learns from ``labels`` (``doc_id``, ``quality``: 1 for good) of ``docs``.
 
     At most ``per_label`` documents of each label are used, the dictionaries' half with ``per_text`` blocks of
-    1 KB each, so the driver gets a few megabytes at most. Labels that are null or belong to no document are
+    1 KB each, so the driver gets a few megabytes at most. The curve weighs them by the number of labels they
+    stand for, so scores don't depend on ``per_label``. Labels that are null or belong to no document are
     ignored. Without enough text of either kind the dictionaries are plain text or empty.
     """
     sample = F.broadcast(sample_labels(labels, "quality", per_label))  # at most 2 * per_label rows
     own = materialize(docs.select("doc_id", "text").join(sample, "doc_id").select(
-        "text", F.col("label").cast("int").alias("label"),
+        "text", F.col("label").cast("int").alias("label"), "weight",
         (F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(2)) == 0).alias("builds")))
     blocks = own.where("builds").select("label", "text").mapInArrow(
         _sample_blocks(per_text), "label int, block binary").toArrow()
@@ -129,11 +131,12 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4000, per
         except zstandard.ZstdError:  # too little text to find repeated parts in
             dictionaries[label] = b"".join(found)[-dictionary_bytes:]
     model = CompressionModel(dictionaries, np.zeros(5))
-    rest = own.where("NOT builds").select("label", "text").mapInArrow(
-        _measure(model), "label int, sizes array<double>, score double").select("label", "sizes").toArrow()
+    rest = own.where("NOT builds").select("label", "weight", "text").mapInArrow(
+        _measure(model), "label int, weight double, sizes array<double>, score double").drop("score").toArrow()
     if rest.num_rows:
         sizes = np.array(rest["sizes"].to_pylist())
-        model.weights = fit_logistic(_features(sizes), rest["label"].to_numpy().astype(float))
+        model.weights = fit_logistic(_features(sizes), rest["label"].to_numpy().astype(float),
+                                     rest["weight"].to_numpy())
     return model
 
 

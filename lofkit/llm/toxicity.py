@@ -71,10 +71,11 @@ def telling_terms(terms: list[np.ndarray], labels: np.ndarray, least_texts: int,
     return (count >= least_texts) & (gain >= least_gain)
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, least_texts: int = 3,
+def fit(terms: list[np.ndarray], labels: np.ndarray, counts: np.ndarray | None = None, factors: int = 4, least_texts: int = 3,
         least_gain: float = 10.8, rounds: int = 40, batch: int = 512, rate: float = 0.4, ridge: float = 1e-4, seed: int = 9
         ) -> FactorizationMachine:
-    """Trains on lists of distinct terms by adaptive gradient steps.
+    """Trains on lists of distinct terms by adaptive gradient steps. Each text counts in proportion to
+    ``counts``, all alike if there are none.
 
     Terms in fewer than ``least_texts`` texts, and those that occur about equally often under both labels, are
     left out: nothing can be learnt from them but noise.
@@ -83,7 +84,8 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, least_tex
     telling = telling_terms(terms, labels, least_texts, least_gain)
     number = np.where(telling, np.cumsum(telling), 0)
     size = int(number.max()) + 1
-    share = (labels.sum() + 1) / (len(labels) + 2)
+    weight = np.ones(len(labels)) if counts is None else counts * (len(counts) / max(counts.sum(), 1))
+    share = ((weight * labels).sum() + 1) / (len(labels) + 2)
     model = FactorizationMachine(number, float(np.log(share / (1 - share))), np.zeros(size),
                                  rng.normal(0, 0.01, (size, factors)))
     rows = [r[r > 0] for r in (number[t] for t in terms)]
@@ -95,7 +97,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, least_tex
             own = np.concatenate([rows[i] for i in part])
             text = np.repeat(np.arange(len(part)), [len(rows[i]) for i in part])
             z, sums = _margin(model, own, text, len(part))
-            error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[part]
+            error = weight[part] * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[part])
             used, at = np.unique(own, return_inverse=True)
             g = np.bincount(at, error[text]) / len(part) + ridge * model.weights[used]
             pair = error[text][:, None] * (sums[text] - model.factors[own])
@@ -111,7 +113,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, least_tex
 def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms = pa.array(list(text_terms(batch["text"])), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch["label"], terms], ["label", "terms"])
+        yield pa.RecordBatch.from_arrays([batch["label"], batch["weight"], terms], ["label", "weight", "terms"])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 6000, **options
@@ -119,17 +121,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 6000, **
     """Learns from ``labels`` (``doc_id``, ``toxic``) of ``docs``.
 
     At most ``per_label`` documents of each label are used, those with the smallest hashed ids, and only their
-    distinct terms reach the driver. Labels that are null or belong to no document are ignored. Options are
-    those of ``fit``.
+    distinct terms reach the driver. Each counts for as many labels as it stands for. Labels that are null or
+    belong to no document are ignored. Options are those of ``fit``.
     """
     sample = F.broadcast(sample_labels(labels, "toxic", per_label))  # at most 2 * per_label rows
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select(
-        F.col("label").cast("int").alias("label"), "text").mapInArrow(
-            _terms_of, "label int, terms array<long>").toArrow()
+        F.col("label").cast("int").alias("label"), "weight", "text").mapInArrow(
+            _terms_of, "label int, weight double, terms array<long>").toArrow()
     terms = rows["terms"].combine_chunks()
     lists = np.split(terms.flatten().to_numpy(), np.cumsum(terms.value_lengths().to_numpy())[:-1]
                      ) if len(terms) else []
-    return fit(lists, rows["label"].to_numpy().astype(float), **options)
+    return fit(lists, rows["label"].to_numpy().astype(float), rows["weight"].to_numpy(), **options)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -66,6 +66,23 @@ def test_toxicity_learns_pairs_of_terms():
     assert scores[0] > 0.8 and max(scores[1:]) < 0.3
 
 
+def test_scores_do_not_depend_on_the_sample_size(spark):
+    rng, rows, labels = random.Random(5), [], []
+    for i in range(3000):  # one text in ten is of the rare kind; the two kinds overlap
+        rare = i % 10 == 0
+        words = [w.upper() if rng.random() < (0.4 if rare else 0.25) else w for w in prose(i, 40).split()]
+        words += ["grumpf"] * (rng.random() < (0.6 if rare else 0.1))  # a stand-in for an insult
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(rare)))
+    docs = documents(spark, rows)
+    for train, score, name in (
+            (compression_quality.train_quality, compression_quality.score_quality, "quality"),
+            (toxicity.train_toxicity, toxicity.score_toxicity, "toxic")):
+        every, few = (score(docs, train(docs, _labels(spark, labels, name), per_label=n)).agg(
+            {"score": "avg"}).first()[0] for n in (3000, 300))
+        assert abs(every - few) < 0.05, (name, every, few)
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "aeioubcd", "cc": "éàçabcde"}  # three invented languages
     rng, rows = random.Random(3), []
