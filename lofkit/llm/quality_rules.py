@@ -62,8 +62,12 @@ def text_figures(docs: DataFrame) -> DataFrame:
 
     ``classes`` counts white space, lower-case and upper-case letters, digits, sentence punctuation and
     other characters; ``common`` counts every entry of ``COMMON_WORDS``, language after language.
+    ``has_reference`` tells whether the text's language is one of these: by its ``lang``, if the row names one,
+    else by whether it holds any of the words.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    named = F.lower(F.substring_index("lang", "-", 1)) if "lang" in docs.columns else F.lit(None).cast("string")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                       named.isin(list(COMMON_WORDS)).alias("named"))
     rows = rows.withColumn("words", F.regexp_extract_all("text", F.lit(SPACED_WORD), 0))
     rows = with_repeated_words(rows, "words", "n_repeat_words")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
@@ -71,7 +75,7 @@ def text_figures(docs: DataFrame) -> DataFrame:
     terms = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w.isin(every))
     rest = _left_without(F.col("text"), r"[\p{Ll}\x20\x09-\x0D]+")
     rows = rows.select(
-        "doc_id", F.size("words").alias("n_words"),
+        "doc_id", "named", F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         "n_repeat_words",
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
@@ -85,7 +89,8 @@ def text_figures(docs: DataFrame) -> DataFrame:
               / (len(w) + 2) for words in COMMON_WORDS.values() for w in words]
     return rows.select("doc_id", "n_words", "word_chars", n(f"{SYMBOLS}+").alias("n_symbols"),
                        "n_dup_lines", "n_repeat_words", classes.alias("classes"),
-                       F.array(*common).cast("array<int>").alias("common"))
+                       F.array(*common).cast("array<int>").alias("common"),
+                       F.coalesce("named", F.length("terms") > 2).alias("has_reference"))
 
 
 def _common_of(language: Column) -> Column:
@@ -124,13 +129,14 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, most_repeated: flo
 
     Returns ``doc_id``, the counts of ``text_figures``, ``class_distance`` and ``word_distance`` (null where the
     text is too short to compare), ``base_failed`` (too short or too repetitive) and ``kept``. A null text
-    counts as empty. A text whose language has no reference has distance 0 to it; a long text without
-    any common word has distance 1.
+    counts as empty. ``word_distance`` is null, too, where the text's language has no reference, and 1 for a long
+    text in a language with one that holds none of its common words.
     """
     figures = materialize(text_figures(docs).withColumn("language", _language()))
     bins = [f"{name}[{i}]" for name, size in (("classes", 6), ("common", len(COMMON_WORDS) * 16))
             for i in range(size)]
-    sums = figures.groupBy("language").agg(*(F.sum(F.expr(b)).cast("double").alias(b) for b in bins))
+    counted = lambda b: F.expr(b) if b in bins[:6] else F.when(F.col("has_reference"), F.expr(b)).otherwise(0)
+    sums = figures.groupBy("language").agg(*(F.sum(counted(b)).cast("double").alias(b) for b in bins))
     every = Window.partitionBy()  # a row per language: their characters' classes are much alike
     reference = sums.select(
         F.col("language").alias("_language"),
@@ -140,7 +146,7 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, most_repeated: flo
                                  .alias("word_reference"))
     rows = figures.join(F.broadcast(reference), F.col("language") == F.col("_language"))  # one per language
     own = _common_of(F.col("language")).cast("array<double>")
-    long_enough = F.col("n_words") >= min_distribution_words
+    long_enough = (F.col("n_words") >= min_distribution_words) & F.col("has_reference")
     rows = rows.withColumns({
         "class_distance": F.when(F.col("word_chars") >= min_characters, shannon_distance(
             F.col("classes").cast("array<double>"), F.col("class_reference"))),

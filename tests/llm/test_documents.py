@@ -128,6 +128,19 @@ def test_quality_rules_keep_prose_and_drop_junk(spark):
     assert kept == set(range(40))
 
 
+def test_prose_in_a_language_without_reference_is_kept(spark):
+    rng = random.Random(7)
+    text = lambda words: " ".join(rng.choice(words.split()) + rng.choice(["", "", str(rng.randrange(99))])
+                                  for _ in range(120))
+    russian, polish = "дом река он шёл свет и в не на я что тот быть с а", "dom rzeka a to on szedł i w nie na się z do"
+    english = "the of and to in a house river walked light"
+    rows = [(i, text(english), "en") for i in range(40)] + [(50, text(russian), "ru"), (51, text(russian), None)]
+    rows += [(52, text(polish), "pl"), (53, text("house river walked light window table"), "en")]
+    found = {r["doc_id"]: r for r in quality_rules.apply_quality_rules(documents(spark, rows)).collect()}
+    assert [found[i]["word_distance"] for i in (50, 51, 52, 53)] == [None, None, None, 1.0]
+    assert {i for i, r in found.items() if r["kept"]} == {*range(40), 50, 51, 52}
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
     rng = random.Random(8)
     rows = [(i, prose(i if i % 5 else i // 50, rng.randrange(5, 60))) for i in range(3000)]
