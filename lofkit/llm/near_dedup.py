@@ -127,6 +127,9 @@ def _compare(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         at = np.array(sorted(sets, key=lambda i: wanted[i]), np.int64)
         out = [np.zeros((0, 2), np.int64)]
         tiles = np.stack([rows[c].to_numpy()[at] for c in ("cluster", "tile")], 1)
+        _, first = np.unique(np.column_stack([tiles, wanted[at]]), axis=0, return_index=True)
+        first.sort()  # rows that repeat an id and its text count once
+        at, tiles = at[first], tiles[first]
         blocks = rows["block"].to_numpy()[at]
         _, tile = np.unique(tiles, axis=0, return_inverse=True)
         tile = tile.ravel()
@@ -204,7 +207,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group; see ``near_duplicate_groups``."""
-    groups = near_duplicate_groups(docs, **options)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(broadcast_if_small(materialize(dropped)), docs["doc_id"] == F.col("_id"), "left_anti")
+    """``docs`` with one row of each group of near copies; see ``near_duplicate_groups``.
+
+    Rows are told apart by id and text, so a repeated or missing id neither drops another text nor keeps a copy.
+    The row with the smallest id stays, one without an id only if no row of the group has any. Rows without
+    a word belong to no group and stay.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), **options)
+    rows = groups.where(F.col("n_shingles") > 0).groupBy(
+        F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_key").alias("_key")).agg(
+            F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+    treated = materialize(rows.where(~F.col("kept") | (F.col("copies") > 1)))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    single = docs.join(broadcast_if_small(treated.drop("kept", "copies")), same, "left_anti")
+    repeated = treated.where("kept").drop("kept", "copies")
+    if repeated.isEmpty():
+        return single
+    one = docs.join(broadcast_if_small(repeated), same).dropDuplicates(["_id", "_key"]).drop("_id", "_key")
+    return single.unionByName(one)

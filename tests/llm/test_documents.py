@@ -61,6 +61,16 @@ def test_documents_without_id_or_with_a_repeated_one(spark):
     assert near_dedup.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(20 + i, 60) for i in range(4))
+    rows = [(1, a), (2, f"{a} end"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, f"{d} end"), (None, a),
+            (4, ""), (4, "")]
+    left = near_dedup.drop_near_duplicates(documents(spark, rows)).collect()
+    found = Counter((r["doc_id"], r["text"].removesuffix(" end")) for r in left)
+    assert found == Counter([(1, a), (2, b), (3, c), (None, d), (4, ""), (4, "")])
+    assert left[0].asDict().keys() == set(documents(spark, []).columns)
+
+
 @pytest.mark.parametrize("part_words", [4_000_000, 20])
 def test_benchmark_phrases_match_a_plain_search(spark, part_words):
     items = [(i, prose(100 + i, n, 60)) for i, n in enumerate((25, 12, 10, 4, 1, 30))] + [(7, None), (8, "!?")]
