@@ -22,11 +22,11 @@ URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mixture of all sources takes."""
+    """How many words of each document a mixture of all sources takes, and the output shard of each draw."""
     sizes = mixing.document_sizes(read_table(spark, tables_dir, "documents"))
     drawn = mixing.draw_documents(sizes, mixing.plan_mixture(sizes))
     return drawn.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * F.size("draws")).alias("taken"))
+                        (F.col("size") * F.size("draws")).alias("taken"), F.col("draws.shard").alias("shards"))
 
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
