@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lofkit.llm import (chat, compression_quality, decontamination, language_id, mixing, near_dedup,
-                        quality_rules, sharding, toxicity, url_filter)
+                        prefix_trie, quality_rules, sharding, toxicity, url_filter)
 from lofkit.llm.columns import id_remainder
 from lofkit.session import materialize
 from lofkit.sources.tables import read_table
@@ -103,3 +103,11 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 4) == 2
     model = toxicity.train_toxicity(docs, labels.where(~held_out))
     return _judged(toxicity.score_toxicity(docs, model), held_out, 0.3)
+
+
+def measure_shared_prefixes(turns: DataFrame, conversations: DataFrame, width: int = 1 << 24) -> DataFrame:
+    """Every distinct beginning of the conversations, how many share it, and the text that sharing saves."""
+    trie = prefix_trie.build_trie(turns, conversations, width)
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return trie.nodes.join(prefix_trie.hash_members(trie.ends), ["conv_id", "depth"], "left").select(
+        *trie.nodes.columns, F.coalesce("ends_sha256", nobody).alias("ends_sha256"))
