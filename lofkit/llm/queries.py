@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lofkit.llm import (chat, compression_quality, decontamination, language_id, mixing, near_dedup,
-                        prefix_trie, quality_rules, sharding, toxicity, url_filter)
+                        prefix_trie, quality_rules, ranked_search, sharding, toxicity, url_filter)
 from lofkit.llm.columns import id_remainder
 from lofkit.session import materialize
 from lofkit.sources.tables import read_table
@@ -111,3 +111,9 @@ def measure_shared_prefixes(turns: DataFrame, conversations: DataFrame, width: i
     nobody = F.sha2(F.lit("").cast("binary"), 256)
     return trie.nodes.join(prefix_trie.hash_members(trie.ends), ["conv_id", "depth"], "left").select(
         *trie.nodes.columns, F.coalesce("ends_sha256", nobody).alias("ends_sha256"))
+
+
+def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search_documents(read_table(spark, tables_dir, "documents"),
+                                          read_table(spark, tables_dir, "benchmark"))
