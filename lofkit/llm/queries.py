@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lofkit.llm import (chat, compression_quality, decontamination, language_id, mixing, near_dedup,
-                        prefix_trie, quality_rules, ranked_search, sharding, toxicity, url_filter)
+                        prefix_trie, quality_rules, ranked_search, repeated_passages, sharding, toxicity,
+                        url_filter)
 from lofkit.llm.columns import id_remainder
 from lofkit.session import materialize
 from lofkit.sources.tables import read_table
@@ -117,3 +118,14 @@ def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return ranked_search.search_documents(read_table(spark, tables_dir, "documents"),
                                           read_table(spark, tables_dir, "benchmark"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in strings of 400 bytes, and a hash of what is left."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    rest = F.coalesce("repeats.rest", whole)
+    return repeated_passages.find_repeats(docs).select(
+        "doc_id", F.octet_length(whole).cast("long").alias("n_bytes"),
+        (F.octet_length(whole) - F.octet_length(rest)).cast("long").alias("n_removed"),
+        F.size("repeats.spans").cast("long").alias("n_spans"), F.sha2(rest, 256).alias("kept_sha256"))
