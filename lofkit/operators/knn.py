@@ -19,20 +19,30 @@ from lofkit.operators.lsh import (
     hash_points,
     lsh_index,
 )
+from lofkit.operators.pivots import pivot_knn
 from lofkit.operators.tiles import TILE_ROWS, query_topk, rank_candidates, tile_topk
 from lofkit.session import materialize
 
 BUCKET = ["table_id", "key1", "key2"]
 
 
-def exact_knn(points: DataFrame, k: int, scope=(), tile_rows: int = TILE_ROWS) -> DataFrame:
+def exact_knn(points: DataFrame, k: int, scope=(), tile_rows: int = TILE_ROWS,
+              pivots_from: int = 64 * TILE_ROWS) -> DataFrame:
     """Each point's k exact nearest other points of its point set (fewer if the set is small).
 
-    Quadratic in the size of a point set but bounded per task: the set is processed in tiles
-    of at most ``2 * tile_rows`` points.
+    Sets of fewer than ``pivots_from`` points are compared pair by pair, in tiles of at most
+    ``2 * tile_rows`` points. Larger ones are cut into cells around pivots, and a point is only
+    compared with cells that can hold a closer one; see :mod:`lofkit.operators.pivots`.
     """
     _check_k(k)
     scope = list(scope)
+    large = points.groupBy(*scope).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= pivots_from)
+    large = materialize(large.drop("_n") if scope else large)
+    if not large.isEmpty():
+        if not scope:
+            return pivot_knn(points, k, cell_rows=tile_rows)
+        near = pivot_knn(points.join(large, scope, "left_semi"), k, scope, tile_rows)
+        return near.unionByName(exact_knn(points.join(large, scope, "left_anti"), k, scope, tile_rows, pivots_from))
     cands = tile_topk(points.select(*scope, "id", "features"), scope, scope, k,
                       tile_rows=tile_rows)
     return rank_candidates(cands, scope, k)
