@@ -118,11 +118,11 @@ def sort_scores(spark: SparkSession, tables_dir: str, k: int = 10, n: int | None
 
 
 def write_scores_text_job(spark: SparkSession, tables_dir: str, k: int = 10,
-                          path: str | None = None) -> DataFrame:
-    """Writes ``(point_id,lof)`` lines in ascending order to one file; returns the lines."""
+                          path: str | None = None, single_file: bool = False) -> DataFrame:
+    """Writes ``(point_id,lof)`` lines in ascending order, to one file when asked; returns the lines."""
     scores = materialize(S.lof(given_edges(spark, tables_dir), k))
     path = path or os.path.join(output_root(spark), f"scores-{uuid.uuid4().hex}")
-    write_scores_text(scores, path, single_file=True)
+    write_scores_text(scores, path, single_file)
     lines = with_positions(scores, score_order())
     return lines.select("pos", score_lines("id", "lof").alias("line"))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from lofkit.plans import csv, points
+from lofkit.sources.text_output import write_scores_by_k, write_scores_text
 
 
 def test_csv_folder_read_in_small_blocks(spark, out_dir):
@@ -47,3 +49,20 @@ def test_highest_score_over_k_matches_the_sweep(spark, data_root):
     assert {r["point_id"]: r["ks_scored"] for r in found} == {i: b[2] for i, b in best.items()}
     assert all(abs(r["max_lof"] - best[r["point_id"]][0]) <= 1e-9 * r["max_lof"] or r["max_lof"] == best[
         r["point_id"]][0] for r in found)
+
+
+def test_each_output_is_one_sorted_file(spark, out_dir):
+    rows = spark.range(3000).select("id", F.lit("a b").alias("dataset"), F.explode(F.array(F.lit(3), F.lit(5))).alias("k"))
+    scores = rows.withColumn("lof", F.when(F.col("id") == 7, float("nan")).otherwise(F.pmod(F.xxhash64("id"), F.lit(50)) / 7))
+    few = scores.limit(3).withColumn("dataset", F.lit("007"))
+    paths = write_scores_by_k(scores.unionByName(few).repartition(8), f"{out_dir}/sweep", [3, 5], group_cols=["dataset"])
+    write_scores_text(scores.where("k = 3"), f"{out_dir}/one", single_file=True, joined_rows=100)
+    expected = sorted(scores.where("k = 3").collect(), key=lambda r: (r["lof"] != r["lof"], r["lof"] if r["id"] != 7 else 0, r["id"]))
+    expected = [f"({r['id']},{'NaN' if r['id'] == 7 else repr(r['lof'])})" for r in expected]
+    assert paths == {5: f"{out_dir}/sweep/LOF0", 3: f"{out_dir}/sweep/LOF1"}
+    for folder in (f"{paths[3]}/dataset=a b", f"{out_dir}/one"):
+        files = glob.glob(f"{folder}/part-*")
+        assert len(files) == 1
+        with open(files[0]) as file:
+            assert file.read().splitlines() == expected
+    assert len(glob.glob(f"{out_dir}/sweep/LOF*/dataset=007/part-*")) >= 1
