@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from lofkit.operators.dedup import distinct_neighbor_lof
-from lofkit.plans import reviews
+from lofkit.plans import history, reviews
 from lofkit.sources.feature_columns import feature_points
 
 POINTS = ("point_id long, dataset string, features array<double>, tag int, observed_at timestamp, "
@@ -53,7 +53,7 @@ def tables(spark, readings, tmp_path_factory):
 
 def test_updated_scores_equal_fresh_ones_and_only_touched_points_are_rescored(spark, tables, readings):
     cutoff = START + datetime.timedelta(days=1)
-    found = {r.point_id: r for r in reviews.lof_incremental_update(spark, tables, cutoff, K).collect()}
+    found = {r.point_id: r for r in history.lof_incremental_update(spark, tables, cutoff, K).collect()}
     old, new = state(readings, 1), state(readings, 9)
     assert len(found) == sum(map(len, new.values()))
     for s in "ab":
@@ -66,7 +66,7 @@ def test_updated_scores_equal_fresh_ones_and_only_touched_points_are_rescored(sp
             assert found[p].lof == pytest.approx(scores[p])
     assert 0 < sum(r.rescored for r in found.values()) < len(found)
     late = START + datetime.timedelta(days=30)
-    assert reviews.lof_incremental_update(spark, tables, late, K).where("rescored").count() == 0
+    assert history.lof_incremental_update(spark, tables, late, K).where("rescored").count() == 0
 
 
 def test_outliers_are_explained_and_grouped(spark, tables, readings):
