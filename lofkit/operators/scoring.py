@@ -153,6 +153,34 @@ def lof_sweep_shared(edges: DataFrame, ks: Iterable[int], keys=()) -> DataFrame:
     return lof_stages(multi, None, keys)["lof"].select(*keys, "k", "id", "lof")
 
 
+def lof_every_k(edges: DataFrame, most: int, keys=()) -> DataFrame:
+    """``keys + [k, id, lof]`` for every k from 1 to ``most``, the rows of :func:`lof_sweep_shared`.
+
+    Edges aren't copied per k. Each carries its neighbour's k-distances as one array, and one pass over the edges
+    sums the reachability for all k side by side; densities and scores follow in the same way.
+    """
+    keys, ks = [c for c in keys if c != "k"], range(1, most + 1)
+    edges = edges.where(F.col("rank") <= most)
+    entry = F.array_sort(F.collect_list(F.struct("rank", "distance")))
+    far = edges.groupBy(*keys, "id").agg(entry.alias("_e")).select(
+        *keys, F.col("id").alias("neighbor_id"), F.transform("_e", lambda e: e["distance"]).alias("_far"))
+
+    def at(column: str, k: int) -> Column:
+        return F.when(F.col("rank") <= k, F.get(column, F.lit(k - 1)))
+
+    reach = edges.join(far, [*keys, "neighbor_id"]).groupBy(*keys, "id").agg(
+        *[F.count(at("_far", k)).alias(f"_n{k}") for k in ks],
+        *[F.sum(F.when(at("_far", k).isNotNull(), F.greatest("distance", at("_far", k)))).alias(f"_s{k}") for k in ks])
+    lrd = materialize(reach.select(*keys, "id", F.array(
+        *[F.when(F.col(f"_n{k}") > 0, density(F.col(f"_n{k}"), F.col(f"_s{k}"))) for k in ks]).alias("_lrd")))
+    near = edges.select(*keys, "id", "rank", "neighbor_id").join(
+        lrd.withColumnsRenamed({"id": "neighbor_id", "_lrd": "_near"}), [*keys, "neighbor_id"]).groupBy(*keys, "id").agg(
+            F.array(*[F.avg(at("_near", k)) for k in ks]).alias("_near"))
+    scores = F.zip_with("_near", "_lrd", ieee_divide)
+    return near.join(lrd, [*keys, "id"]).select(*keys, "id", F.posexplode(scores).alias("_k", "lof")).where(
+        F.col("lof").isNotNull()).select(*keys, (F.col("_k") + 1).alias("k"), "id", "lof")
+
+
 def lof_sweep_independent(search, ks: Iterable[int], keys=()) -> DataFrame:
     """``keys + [k, id, lof]``, running ``search(k)`` separately for each k, largest first.
 
