@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -153,32 +155,71 @@ def lof_sweep_shared(edges: DataFrame, ks: Iterable[int], keys=()) -> DataFrame:
     return lof_stages(multi, None, keys)["lof"].select(*keys, "k", "id", "lof")
 
 
+def _by_k(entries: pa.ListArray, most: int) -> tuple[np.ndarray, ...]:
+    """Every entry's owner, distance and values at k = 1 to ``most``, NaN where missing or below its rank."""
+    each = entries.flatten()
+    values = each.field("values")
+    sizes = values.value_lengths().to_numpy(zero_copy_only=False)
+    table = np.full((len(each), most), np.nan)
+    table[np.arange(most) < sizes[:, None]] = values.flatten().to_numpy(zero_copy_only=False)
+    table[np.arange(1, most + 1) < each.field("rank").to_numpy()[:, None]] = np.nan
+    owner = np.repeat(np.arange(len(entries)), entries.value_lengths().to_numpy(zero_copy_only=False))
+    return owner, each.field("distance").to_numpy(), table
+
+
+def _count_and_sum(owner: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    there = ~np.isnan(table)
+    return np.add.reduceat(there, first, dtype=float), np.add.reduceat(np.where(there, table, 0), first)
+
+
+def _with_doubles(batch: pa.RecordBatch, name: str, table: np.ndarray) -> pa.RecordBatch:
+    """``batch`` with the list column ``name`` in place of ``_e`` and ``_own``."""
+    lists = pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], table.ravel())
+    kept = [c for c in batch.schema.names if c not in ("_e", "_own")]
+    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, name])
+
+
 def lof_every_k(edges: DataFrame, most: int, keys=()) -> DataFrame:
     """``keys + [k, id, lof]`` for every k from 1 to ``most``, the rows of :func:`lof_sweep_shared`.
 
-    Edges aren't copied per k. Each carries its neighbour's k-distances as one array, and one pass over the edges
-    sums the reachability for all k side by side; densities and scores follow in the same way.
+    Edges aren't copied per k. Each carries its neighbour's k-distances as one array, from which a point's densities
+    at all k are computed together; scores follow from arrays of densities in the same way.
     """
-    keys, ks = [c for c in keys if c != "k"], range(1, most + 1)
+    keys = [c for c in keys if c != "k"]
     edges = edges.where(F.col("rank") <= most)
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in edges.select(*keys, "id").schema)
+
+    def collected(values: DataFrame) -> DataFrame:
+        joined = edges.join(values.withColumnRenamed("id", "neighbor_id"), [*keys, "neighbor_id"])
+        return joined.groupBy(*keys, "id").agg(F.collect_list(F.struct("rank", "distance", "values")).alias("_e"))
+
+    def densities(batches):
+        for batch in batches:
+            if batch.num_rows:
+                owner, distance, far = _by_k(batch.column("_e"), most)
+                count, total = _count_and_sum(owner, np.maximum(far, distance[:, None]))
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    yield _with_doubles(batch, "values", np.where(count > 0, count / total, np.nan))
+
+    def scores(batches):
+        for batch in batches:
+            if batch.num_rows:
+                owner, _, near = _by_k(batch.column("_e"), most)
+                own = batch.column("_own").flatten().to_numpy().reshape(-1, most)
+                count, total = _count_and_sum(owner, near)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    found = total / count / own
+                found[(count == 0) | np.isnan(own)] = -1  # no score; real ones aren't negative
+                yield _with_doubles(batch, "lofs", found)
+
     entry = F.array_sort(F.collect_list(F.struct("rank", "distance")))
-    far = edges.groupBy(*keys, "id").agg(entry.alias("_e")).select(
-        *keys, F.col("id").alias("neighbor_id"), F.transform("_e", lambda e: e["distance"]).alias("_far"))
-
-    def at(column: str, k: int) -> Column:
-        return F.when(F.col("rank") <= k, F.get(column, F.lit(k - 1)))
-
-    reach = edges.join(far, [*keys, "neighbor_id"]).groupBy(*keys, "id").agg(
-        *[F.count(at("_far", k)).alias(f"_n{k}") for k in ks],
-        *[F.sum(F.when(at("_far", k).isNotNull(), F.greatest("distance", at("_far", k)))).alias(f"_s{k}") for k in ks])
-    lrd = materialize(reach.select(*keys, "id", F.array(
-        *[F.when(F.col(f"_n{k}") > 0, density(F.col(f"_n{k}"), F.col(f"_s{k}"))) for k in ks]).alias("_lrd")))
-    near = edges.select(*keys, "id", "rank", "neighbor_id").join(
-        lrd.withColumnsRenamed({"id": "neighbor_id", "_lrd": "_near"}), [*keys, "neighbor_id"]).groupBy(*keys, "id").agg(
-            F.array(*[F.avg(at("_near", k)) for k in ks]).alias("_near"))
-    scores = F.zip_with("_near", "_lrd", ieee_divide)
-    return near.join(lrd, [*keys, "id"]).select(*keys, "id", F.posexplode(scores).alias("_k", "lof")).where(
-        F.col("lof").isNotNull()).select(*keys, (F.col("_k") + 1).alias("k"), "id", "lof")
+    far = edges.groupBy(*keys, "id").agg(F.transform(entry, lambda e: e["distance"]).alias("values"))
+    lrd = materialize(collected(far).mapInArrow(densities, f"{kinds}values array<double>"))
+    own = lrd.withColumnRenamed("values", "_own")
+    found = collected(lrd).join(own, [*keys, "id"]).mapInArrow(scores, f"{kinds}lofs array<double>")
+    return found.select(*keys, "id", F.posexplode("lofs").alias("_k", "lof")).where("lof >= 0").select(
+        *keys, (F.col("_k") + 1).alias("k"), "id", "lof")
 
 
 def lof_sweep_independent(search, ks: Iterable[int], keys=()) -> DataFrame:
