@@ -55,13 +55,14 @@ def test_orders_are_ranked_by_score_and_unusable_ones_left_out(spark, out_dir):
 
 def test_user_days_count_types_exactly(spark, out_dir):
     day = datetime.datetime(2026, 3, 1, 23, 59)
-    rows = [(i, day, i % 40, "view" if i % 3 else "View", 0.5) for i in range(200)]
-    rows += [(900 + i, day, 77, "view ", 0.5) for i in range(30)] + rows[:50] + [(1, None, 1, "view", 1.0), (2, day, None, "view", 1.0)]
+    kinds = [(u, kind) for u in range(40) for kind in ["view"] * (1 + u % 6) + ["View"] * (u % 4)] + [(77, "view ")] * 30
+    rows = [(i, day, user, kind, 0.5) for i, (user, kind) in enumerate(kinds)]
+    rows += rows[:50] + [(1, None, 1, "view", 1.0), (2, day, None, "view", 1.0), (3, day, 1, None, 1.0)]
     spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string, value double").write.parquet(
         f"{out_dir}/events.parquet")
     points = {r["user_id"]: r["features"] for r in events.user_day_points(spark.read.parquet(f"{out_dir}/events.parquet")).collect()}
-    assert len(points) == 41 and sorted(points[77]) == [0, 0, 30] and sorted(points[0])[0] == 0 and sum(points[0]) == 5
-    found = {r["user_id"]: r["lof"] for r in events.user_day_outliers(spark, out_dir, 2).collect()}
+    assert len(points) == 41 and sorted(points[77]) == [0, 0, 30] and sorted(points[11]) == [0, 3, 6]
+    found = {r["user_id"]: r["lof"] for r in events.user_day_outliers(spark, out_dir, 3).collect()}
     assert found.keys() == points.keys() and max(found, key=found.get) == 77
 
 
