@@ -3,8 +3,9 @@
 Documents get a place in one global order, which is cut into cells of about two thousand documents.
 Prefix sums over the cells' byte totals and then inside each cell give every document its position in
 bytes, and equal cuts of that line give the shards. Documents with equal texts lie next to each other
-and stay in one shard, unless they hold a noticeable part of a shard: such a group is dealt out one
-document at a time, so one text that makes up a third of the corpus fills no cell and no shard.
+and stay in one shard, unless together they are larger than the longest document and hold a noticeable part of a
+shard: such a group is dealt out one document at a time, so one text that makes up a third of the corpus fills no
+cell and no shard.
 """
 
 from __future__ import annotations
@@ -29,18 +30,19 @@ def shard_rows(rows: DataFrame, size: str, text_key: str, shards: int = 40,
     """Adds ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, ... within the shard) to ``rows``.
 
     ``size`` names a column of positive bytes, ``text_key`` one of 64-bit text hashes; ``doc_id``
-    orders and spreads equal texts. Groups of equal texts are kept together while they hold at most
-    ``group_share`` of a shard. Rows that are equal throughout get slots in any order. An empty table
+    orders and spreads equal texts. Groups of equal texts are kept together while they are no larger than the
+    largest row or hold at most ``group_share`` of a shard. Rows that are equal throughout get slots in any order. An empty table
     gives an empty result.
     """
     narrow = materialize(rows.select(F.col(size).alias("size"), F.col(text_key).alias("text_key"),
                                      "doc_id"))
-    total = narrow.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).first()
+    total = narrow.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"),
+                       F.max("size").alias("largest")).first()
     target = max(1.0, (total["bytes"] or 0) / shards)
     # At most shards / group_share groups can be this large.
     heavy = broadcast_if_small(materialize(
         narrow.groupBy("text_key").agg(F.sum("size").alias("bytes"))
-        .where(F.col("bytes") > group_share * target).select(F.col("text_key").alias("_heavy"))))
+        .where(F.col("bytes") > max(group_share * target, total["largest"] or 0)).select(F.col("text_key").alias("_heavy"))))
     bits = (total["rows"] // rows_per_cell).bit_length() + GROUP_BITS
 
     def in_cells(df: DataFrame, size: str, text_key: str) -> DataFrame:
