@@ -26,6 +26,10 @@ COMMON_WORDS = {
 }
 
 SYMBOLS = "[#*$%&|<>]"
+#: Lower-case letters, and those of scripts without case, with the marks that belong to them.
+SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+#: Sentence punctuation of Latin, Greek, Chinese, Japanese, Arabic and Indian scripts.
+MARKS = "[.,;:!?'\"()\u00b7\u3002\uff0c\u3001\uff01\uff1f\uff1b\uff1a\u300c\u300d\uff08\uff09\u060c\u061b\u061f\u0964\u0965-]+"
 
 
 def with_repeated_words(rows: DataFrame, words: str, out: str, size: int = 3) -> DataFrame:
@@ -60,8 +64,8 @@ def _left_without(text: Column, pattern: str) -> Column:
 def text_figures(docs: DataFrame) -> DataFrame:
     """The counts that the rules need, one row per document.
 
-    ``classes`` counts white space, lower-case and upper-case letters, digits, sentence punctuation and
-    other characters; ``common`` counts every entry of ``COMMON_WORDS``, language after language.
+    ``classes`` counts white space, letters (lower-case or without case), upper-case letters, digits, sentence
+    punctuation and other characters; ``common`` counts every entry of ``COMMON_WORDS``, language after language.
     ``has_reference`` tells whether the text's language is one of these: by its ``lang``, if the row names one,
     else by whether it holds any of the words.
     """
@@ -73,7 +77,7 @@ def text_figures(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
     every = sorted({w for words in COMMON_WORDS.values() for w in words})
     terms = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w.isin(every))
-    rest = _left_without(F.col("text"), r"[\p{Ll}\x20\x09-\x0D]+")
+    rest = _left_without(F.col("text"), rf"[{SMALL_LETTERS}\x20\x09-\x0D]+")
     rows = rows.select(
         "doc_id", "named", F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
@@ -82,7 +86,7 @@ def text_figures(docs: DataFrame) -> DataFrame:
         F.length("text").alias("n_chars"), rest.alias("rest"),
         F.concat(F.lit("\n"), F.array_join(terms, "\n\n"), F.lit("\n")).alias("terms"))
     n = lambda pattern: F.length("rest") - F.length(_left_without(F.col("rest"), pattern))
-    upper, digit, mark = n(r"\p{Lu}+"), n("[0-9]+"), n("[.,;:!?'\"()-]+")
+    upper, digit, mark = n(r"\p{Lu}+"), n(r"\p{Nd}+"), n(MARKS)
     spaces = F.col("n_chars") - F.col("word_chars")
     classes = F.array(spaces, F.col("word_chars") - F.length("rest"), upper, digit, mark, F.length("rest") - upper - digit - mark)
     common = [(F.length("terms") - F.length(F.replace(F.col("terms"), F.lit(f"\n{w}\n"), F.lit(""))))
