@@ -58,17 +58,43 @@ def _margin(model: FactorizationMachine, rows: np.ndarray, text: np.ndarray, n:
             + ((sums ** 2).sum(1) - squares) / 2), sums
 
 
-def telling_terms(terms: list[np.ndarray], labels: np.ndarray, least_texts: int, least_gain: float
-                  ) -> np.ndarray:
-    """Which hashed terms occur in enough texts and unevenly under the two labels (a G-test)."""
-    size, share = 1 << TERM_BITS, np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
+def _unevenness(count: np.ndarray, positive: np.ndarray, share: float) -> np.ndarray:
+    """G-test of each term: how far the labels of the texts that hold it are from the overall ``share``."""
+    share = np.clip(share, 1e-6, 1 - 1e-6)
+    return 2 * sum(n * np.log(np.maximum(n, 1e-9) / np.maximum(count * part, 1e-9))
+                   for n, part in ((positive, share), (count - positive, 1 - share)))
+
+
+def telling_terms(terms: list[np.ndarray], labels: np.ndarray, least_texts: int, least_gain: float,
+                  strongest: int = 64, least_pair_gain: float = 30.0) -> np.ndarray:
+    """Which hashed terms occur in enough texts and unevenly under the two labels, alone or next to another.
+
+    A term that is even by itself still counts if it is uneven among the texts that hold one of the ``strongest``
+    telling terms: such pairs are what the model is for. As there are many pairs, they need ``least_pair_gain``.
+    """
     every = np.concatenate([np.zeros(0, np.int64), *terms])
-    of = np.repeat(labels, [len(t) for t in terms])
-    count = np.bincount(every, minlength=size)
-    seen = {True: np.bincount(every, of, size), False: np.bincount(every, 1 - of, size)}
-    gain = 2 * sum(n * np.log(np.maximum(n, 1e-9) / np.maximum(count * (share if label else 1 - share), 1e-9))
-                   for label, n in seen.items())
-    return (count >= least_texts) & (gain >= least_gain)
+    text = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+    common = np.bincount(every, minlength=1 << TERM_BITS) >= least_texts
+    names = np.flatnonzero(common)
+    term, text = np.searchsorted(names, every[common[every]]), text[common[every]]
+    gain = _unevenness(np.bincount(term, minlength=len(names)), np.bincount(term, labels[text], len(names)),
+                       labels.mean() if len(labels) else 0.5)
+    telling = gain >= least_gain
+    by_term = np.argsort(term, kind="stable")
+    ends = np.searchsorted(term[by_term], np.arange(len(names) + 1))
+    starts = np.searchsorted(text, np.arange(len(terms) + 1))
+    for other in np.argsort(-gain, kind="stable")[:strongest]:
+        own = text[by_term[ends[other]:ends[other + 1]]]
+        if gain[other] < least_gain or not 0 < labels[own].mean() < 1:
+            continue
+        near = np.concatenate([term[starts[i]:starts[i + 1]] for i in own])
+        label = np.repeat(labels[own], starts[own + 1] - starts[own])
+        count = np.bincount(near, minlength=len(names))
+        telling |= (count >= least_texts) & (_unevenness(
+            count, np.bincount(near, label, len(names)), labels[own].mean()) >= least_pair_gain)
+    out = np.zeros(1 << TERM_BITS, bool)
+    out[names[telling]] = True
+    return out
 
 
 def fit(terms: list[np.ndarray], labels: np.ndarray, counts: np.ndarray | None = None, factors: int = 4, least_texts: int = 3,
@@ -77,8 +103,8 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, counts: np.ndarray | None =
     """Trains on lists of distinct terms by adaptive gradient steps. Each text counts in proportion to
     ``counts``, all alike if there are none.
 
-    Terms in fewer than ``least_texts`` texts, and those that occur about equally often under both labels, are
-    left out: nothing can be learnt from them but noise.
+    Terms in fewer than ``least_texts`` texts, and those that occur about equally often under both labels, alone and
+    next to telling terms, are left out: nothing can be learnt from them but noise.
     """
     rng = np.random.default_rng(seed)
     telling = telling_terms(terms, labels, least_texts, least_gain)

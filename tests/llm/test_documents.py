@@ -151,6 +151,27 @@ def test_prose_in_a_language_without_reference_is_kept(spark):
     assert {i for i, r in found.items() if r["kept"]} == {*range(40), 50, 51, 52}
 
 
+def test_prose_in_scripts_without_case_is_kept_and_junk_is_not(spark):
+    """Invented words of 2 to 7 letters, with a mark after every tenth; the junk is of symbols between such letters."""
+    letters = str.maketrans("0123456789", "aeiounrtls")
+    rng, rows = random.Random(7), [(i, prose(i, 150).translate(letters).capitalize() + ".") for i in range(60)]
+    scripts = {"漢字語文学校生人日本": "。", "ابتثجحخدذرزسشص": "،", "कखगघचछजझटठािीुू": "।", "кгдежзилмнопрст": "."}
+    for n, (letters, mark) in enumerate(scripts.items()):
+        words = ["".join(rng.choices(letters, k=rng.randrange(2, 8))) + mark * (i % 10 == 9) for i in range(120)]
+        rows += [(100 + n, " ".join(words)), (200 + n, " ".join(w[0] + "".join(rng.choices("■◆☎█≡∴§¤", k=5)) for w in words))]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.apply_quality_rules(documents(spark, rows)).collect()}
+    assert [kept[100 + n] for n in range(4)] == [True] * 4 and [kept[200 + n] for n in range(4)] == [False] * 4
+
+
+def test_only_groups_larger_than_the_longest_document_are_split(spark):
+    rows = [(i, prose(i, 60)) for i in range(900)] + [(2000, prose(1, 900))]
+    rows += [(3000 + i, prose(5000 + i // 12, 60)) for i in range(120)] + [(4000 + i, prose(7, 70)) for i in range(400)]
+    shards = defaultdict(set)
+    for r in sharding.shard_documents(documents(spark, rows), shards=40).collect():
+        shards[r["text"]].add(r["shard"])
+    assert [text for text, own in shards.items() if len(own) > 1] == [prose(7, 70)]
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
     rng = random.Random(8)
     rows = [(i, prose(i if i % 5 else i // 50, rng.randrange(5, 60))) for i in range(3000)]

@@ -66,6 +66,24 @@ def test_toxicity_learns_pairs_of_terms():
     assert scores[0] > 0.8 and max(scores[1:]) < 0.3
 
 
+def test_toxicity_learns_a_pair_with_an_evenly_common_term():
+    """Term 1 stands for an insult that is toxic only next to term 2, which is as common in clean texts."""
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    terms, labels = [], []
+    for _ in range(6000):
+        insult, other = rng.random() < 0.2, rng.random() < 0.175
+        near = rng.random() < (0.3 if insult else 0 if other else 0.364)
+        terms.append(np.unique([*[1] * insult, *[2] * near, *[3] * (other and not insult), *rng.integers(10, 400, 12)]))
+        labels.append(float(insult and near or other and not insult))
+    labels = np.array(labels)
+    assert not toxicity.telling_terms(terms, labels, 3, 10.8, strongest=0)[2]
+    model = toxicity.fit(terms, labels)
+    scores = model.scores([np.array(t) for t in ([1, 2], [1], [2], [900])])
+    assert scores[0] > 0.8 and max(scores[1:]) < 0.3
+
+
 def test_scores_do_not_depend_on_the_sample_size(spark):
     rng, rows, labels = random.Random(5), [], []
     for i in range(3000):  # one text in ten is of the rare kind; the two kinds overlap
