@@ -220,18 +220,15 @@ def candidate_pairs(points: DataFrame, width, seed=DEFAULT_SEED, scope=(), *, wi
     """
     scope = list(scope)
     extra = [width_col] if width_col else []
-    index = lsh_index(points.select(*scope, *extra, "id", "features"), width, seed,
-                      width_col=width_col, num_tables=num_tables, signature_length=signature_length)
-    a = index.select(*scope, *BUCKET, "id", F.col("features").alias("fa"))
-    b = index.select(*scope, *BUCKET, F.col("id").alias("neighbor_id"),
-                     F.col("features").alias("fb"))
-    pairs = (
-        a.join(b, [*scope, *BUCKET])
-        .where(F.col("id") < F.col("neighbor_id"))
-        .dropDuplicates([*scope, "id", "neighbor_id"])
-    )
-    return pairs.select(*scope, "id", "neighbor_id", euclidean(F.col("fa"), F.col("fb"))
-                        .alias("distance"))
+    index = lsh_index(points.select(*scope, *extra, "id", "features"), width, seed, width_col=width_col,
+                      num_tables=num_tables, signature_length=signature_length, keep_features=False)
+    a = index.select(*scope, *BUCKET, "id")
+    pairs = a.join(a.withColumnRenamed("id", "neighbor_id"), [*scope, *BUCKET]).where(
+        F.col("id") < F.col("neighbor_id")).select(*scope, "id", "neighbor_id").distinct()
+    for name, features in (("id", "fa"), ("neighbor_id", "fb")):  # vectors join once, not once per shared bucket
+        pairs = pairs.join(points.select(*scope, F.col("id").alias(name), F.col("features").alias(features)),
+                           [*scope, name])
+    return pairs.select(*scope, "id", "neighbor_id", euclidean(F.col("fa"), F.col("fb")).alias("distance"))
 
 
 def euclidean(a, b):

@@ -135,7 +135,9 @@ def scaled_sets(pts: DataFrame, scaling: str = "zscore") -> DataFrame:
     ``zscore`` subtracts the mean and divides by the standard deviation; ``minmax`` maps to 0..1.
     """
     x = F.col("x")
-    center, spread = {"zscore": (F.avg(x), F.stddev_pop(x)),
+    deviation = F.stddev_pop(x)
+    tiny = F.stddev_pop(x * 1e200) / 1e200  # where the squares of the differences come out as 0
+    center, spread = {"zscore": (F.avg(x), F.when(deviation > 0, deviation).when(tiny > 0, tiny)),
                       "minmax": (F.min(x), F.max(x) - F.min(x))}[scaling]
     by_feature = pts.select("dataset", F.posexplode("features").alias("j", "x")).groupBy("dataset", "j").agg(
         center.alias("center"), F.when(F.max(x) > F.min(x), spread).alias("spread"))

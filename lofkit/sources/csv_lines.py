@@ -14,8 +14,11 @@ not depend on how the files were split or read.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from lofkit.functions.numeric import DECIMAL_CELL, is_finite
@@ -147,9 +150,17 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Only a line feed ends a line; blank lines and the first one count. Large files are read in blocks by
     several tasks: a line's number is its rank in its block plus the lines of the file's earlier blocks.
+    Names of datasets may start with ``_`` or a dot; folders of those names inside a dataset are skipped.
     """
     meta = F.col("_metadata")
-    rows = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+    read = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    try:  # Spark passes over such folders unless they are named
+        files = read.text([path, os.path.join(path, "[_.]*", "*")])
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = read.text(path)
+    rows = files.where(~meta["file_path"].rlike("/_(temporary|spark_metadata)/")).select(
         F.col("value").alias("line"), meta["file_path"].alias("_path"),
         meta["file_block_start"].alias("_block"), F.monotonically_increasing_id().alias("_at"))
     rows = materialize(rows)
