@@ -160,7 +160,7 @@ _FOUND_ARROW = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("item
                           ("spans", pa.list_(pa.list_(pa.int64()))), ("rest", pa.string())])
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, part_words: int = 4_000_000
+def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, part_words: int = 500_000
                  ) -> DataFrame:
     """Adds ``found`` to ``docs``: what of each text also stands in ``items`` (``item_id``, ``text``).
 
