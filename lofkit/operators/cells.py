@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lofkit.operators.knn import exact_knn
+from lofkit.operators.knn import exact_knn, knn_against_reference
 from lofkit.operators.tiles import TILE_ROWS, query_topk, rank_candidates, tile_topk
 from lofkit.session import materialize
 
@@ -36,14 +36,15 @@ def cut_cells(points: DataFrame, dims: int, parts: int) -> DataFrame:
     return cells
 
 
-def cells_in_reach(cells: DataFrame, radius: DataFrame, dims: int, parts: int) -> DataFrame:
+def cells_in_reach(cells: DataFrame, radius: DataFrame, dims: int, parts: int,
+                   asked: DataFrame | None = None) -> DataFrame:
     """``id, features, cell`` for every other cell that a point's ball touches.
 
-    ``radius`` has ``id, radius``; a point without one reaches all cells. The cells are found
+    Covers the points of ``asked`` (default: of all ``cells``). ``radius`` has ``id, radius``; a point without one reaches all cells. The cells are found
     dimension by dimension, so those far away are never listed.
     """
     bound = F.coalesce(F.col("radius") * SLACK, F.lit(float("inf")))
-    reach = cells.join(radius, "id", "left").select(
+    reach = (cells if asked is None else asked).join(radius, "id", "left").select(
         "id", "features", F.col("cell").alias("own"), (bound * bound).alias("most"),
         F.lit(0).cast("long").alias("cell"), F.lit(0.0).alias("gap"))
     for d in range(dims):
@@ -64,10 +65,12 @@ def cells_in_reach(cells: DataFrame, radius: DataFrame, dims: int, parts: int) -
     return reach.where(F.col("cell") != F.col("own")).select("id", "features", "cell")
 
 
-def few_dimension_knn(points: DataFrame, k: int, cell_rows: int = TILE_ROWS,
+def few_dimension_knn(points: DataFrame, k: int, asked: DataFrame | None = None, cell_rows: int = TILE_ROWS,
                       all_pairs_below: int = 32 * TILE_ROWS) -> DataFrame:
     """The edges of :func:`lofkit.operators.knn.exact_knn` for one set of finite ``id, features``.
 
+    With ``asked``, some of the points, only their edges are searched and returned.
+
     Meant for two or three dimensions; with more, balls touch too many cells to save work. Points
     in a cell of at most k points have no bound and are compared with all cells. Sets of fewer than
     ``all_pairs_below`` points are compared pair by pair, which gives the same edges and takes less time there.
@@ -76,10 +79,15 @@ def few_dimension_knn(points: DataFrame, k: int, cell_rows: int = TILE_ROWS,
     n, dims = points.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
     parts = math.ceil((n / cell_rows) ** (1 / dims)) if n and dims else 1
     if parts == 1 or n < all_pairs_below:
-        return exact_knn(points, k)
+        return exact_knn(points, k) if asked is None else knn_against_reference(asked, points, k)
     cells = cut_cells(points, dims, parts)
-    own = materialize(rank_candidates(tile_topk(cells, ["cell"], ["cell"], k), ["cell"], k).drop("cell"))
+    if asked is None:
+        searched, inside = cells, tile_topk(cells, ["cell"], ["cell"], k)
+    else:
+        searched = materialize(cells.join(asked.select("id"), "id", "left_semi"))
+        inside = query_topk(searched, cells, ["cell"], k)
+    own = materialize(rank_candidates(inside, ["cell"], k).drop("cell"))
     radius = own.where(F.col("rank") == k).select("id", F.col("distance").alias("radius"))
-    visits = materialize(cells_in_reach(cells, radius, dims, parts))
+    visits = materialize(cells_in_reach(cells, radius, dims, parts, searched))
     others = query_topk(visits, cells, ["cell"], k)
     return rank_candidates(own.drop("rank").unionByName(others.drop("cell")), [], k)

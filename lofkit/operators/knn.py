@@ -149,19 +149,24 @@ def approx_knn(points: DataFrame, k: int, width=None, seed=DEFAULT_SEED, scope=(
 
 
 def complete_short_lists(edges: DataFrame, points: DataFrame, k: int, scope=(),
-                         tile_rows: int = TILE_ROWS) -> DataFrame:
+                         tile_rows: int = TILE_ROWS, search=None) -> DataFrame:
     """Replaces every list shorter than k (or missing) with the point's exact k nearest.
 
-    Only the short-listed points are searched, against all points of their set.
+    Only the short-listed points are searched, against all points of their set, or by
+    ``search(points, k, short)`` where the points allow a faster exact search.
     """
     scope = list(scope)
+    edges = materialize(edges)  # read three times below
     full = edges.where(F.col("rank") == k).select(*scope, "id")
-    short = points.select(*scope, "id", "features").join(full, [*scope, "id"], "left_anti")
-    exact = rank_candidates(
-        query_topk(short, points.select(*scope, "id", "features"), scope, k,
-                   tile_rows=tile_rows),
-        scope, k,
-    )
+    short = materialize(points.select(*scope, "id", "features").join(full, [*scope, "id"], "left_anti"))
+    if search:
+        exact = search(points, k, short)
+    else:
+        exact = rank_candidates(
+            query_topk(short, points.select(*scope, "id", "features"), scope, k,
+                       tile_rows=tile_rows),
+            scope, k,
+        )
     kept = edges.join(full, [*scope, "id"], "left_semi")
     return kept.unionByName(exact.select(*kept.columns))
 

@@ -72,7 +72,7 @@ def customer_order_lof_lsh(spark: SparkSession, tables_dir: str, k: int = 10,
     """Hashed search at ``width`` (default: fitted to the data); lists shorter than k are completed by exact search."""
     pts = materialize(customer_points(read_table(spark, tables_dir, "orders")))
     edges = fitted_approx_knn(pts, k, width, seed)
-    edges = materialize(complete_short_lists(edges, pts, k))
+    edges = materialize(complete_short_lists(edges, pts, k, search=few_dimension_knn))
     return lof(edges, k).select(F.col("id").alias("o_custkey"), "lof")
 
 

@@ -27,6 +27,14 @@ def test_same_neighbours_with_ties_copies_and_far_points(spark):
     assert _rows(few_dimension_knn(points, 4, cell_rows=60, all_pairs_below=0)) == _rows(exact_knn(points, 4))
 
 
+def test_search_for_some_points_only(spark):
+    points = _points(spark, np.random.default_rng(6).integers(0, 15, (400, 2)))
+    asked = points.where("id % 7 = 0")
+    expected = _rows(exact_knn(points, 4).where("id % 7 = 0"))
+    for all_pairs_below in (0, 1_000):
+        assert _rows(few_dimension_knn(points, 4, asked, 40, all_pairs_below)) == expected
+
+
 @pytest.mark.parametrize("n", [0, 1, 3, 200])
 def test_small_sets_and_three_dimensions(spark, n):
     points = _points(spark, np.random.default_rng(n).random((n, 3)))
