@@ -102,6 +102,21 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             list(sums), pa.list_(pa.float64()))], ["lang", "vector"])
 
 
+def sample_languages(known: DataFrame, per_language: int) -> DataFrame:
+    """``doc_id`` and ``lang`` of the ``per_language`` documents with the smallest hashed ids of each language.
+
+    Only ids below a threshold are ranked, so that a common language doesn't meet in one task. The threshold lets
+    through over twice as many ids as are needed, whatever the size of the language; repeated ids count once.
+    """
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))
+    share = (2.0 * per_language + 100) / F.col("ids")
+    place = F.xxhash64("doc_id").cast("double") / 2.0 ** 64 + 0.5  # 0 to 1
+    low = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(place <= share).select(
+        "doc_id", "lang").distinct()  # one short row for each prototype is broadcast
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return low.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= per_language).drop("nth")
+
+
 def train_languages(docs: DataFrame, per_language: int = 2000) -> LanguagePrototypes:
     """Learns prototypes from the texts of ``docs`` with a ``lang``.
 
@@ -109,9 +124,7 @@ def train_languages(docs: DataFrame, per_language: int = 2000) -> LanguageProtot
     the driver is bounded by the number of languages. Languages are sorted by name, which settles ties.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(first)).where(
-        F.col("nth") <= per_language).select("doc_id")
+    sample = sample_languages(known, per_language).select("doc_id")
     chosen = F.broadcast(materialize(sample.distinct()))  # at most per_language rows a language
     sums = known.join(chosen, "doc_id", "left_semi").select("lang", "text").mapInArrow(
         _bundle, "lang string, vector array<double>").toArrow()

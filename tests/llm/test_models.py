@@ -101,6 +101,15 @@ def test_scores_do_not_depend_on_the_sample_size(spark):
         assert abs(every - few) < 0.05, (name, every, few)
 
 
+def test_language_sample_holds_the_smallest_hashed_ids(spark):
+    rows = [(i, "common") for i in range(5_000)] + [(i, "rare") for i in range(5_000, 5_007)] + [(3, "common")] * 900
+    known = spark.createDataFrame(rows, "doc_id long, lang string")
+    found = {tuple(r) for r in language_id.sample_languages(known, 20).select("lang", "doc_id").collect()}
+    hashed = known.distinct().selectExpr("lang", "xxhash64(doc_id) AS h", "doc_id").collect()
+    common = sorted((r["h"], r["doc_id"]) for r in hashed if r["lang"] == "common")[:20]
+    assert found == {("common", i) for _, i in common} | {("rare", i) for i in range(5_000, 5_007)}
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "aeioubcd", "cc": "éàçabcde"}  # three invented languages
     rng, rows = random.Random(3), []
