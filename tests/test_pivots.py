@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lofkit.operators.knn import exact_knn
-from lofkit.operators.pivots import pivot_cells, pivot_knn
+from lofkit.operators.pivots import near_candidates, near_reference, pivot_candidates, pivot_cells, pivot_knn
+from lofkit.operators.tiles import rank_candidates
 
 POINTS = "dataset string, id long, features array<double>"
 
@@ -47,3 +48,24 @@ def test_large_sets_go_by_pivots(spark):
     alone = points.where("dataset = 'a'")
     assert _rows(exact_knn(alone, 5, [], 40, 300).withColumn("dataset", F.lit("a"))) == _rows(
         exact_knn(alone, 5, ["dataset"]))
+
+
+@pytest.mark.parametrize("ties", ["row", "rank"])
+def test_candidates_of_large_sets_hold_the_nearest_that_share_a_bucket(spark, ties):
+    points = _clusters(spark, 700, 4, 6, 8).withColumn("_keys", F.array(F.col("id") % 2, F.lit(1), F.lit(7), F.col("id") % 5))
+    ranked = [rank_candidates(near_candidates(points, 6, ["dataset"], tile_rows=50, ties=ties, keys_col="_keys",
+                                              pivots_from=least), ["dataset"], 6, ties=ties) for least in (100, 10_000)]
+    assert _rows(ranked[0]) == _rows(ranked[1])
+
+
+def test_other_cells_add_only_closer_candidates(spark):
+    points = _clusters(spark, 3000, 5, 1, 2)
+    found = pivot_candidates(points, 10, ["dataset"], 60).count()
+    assert found < 3 * 10 * 3000
+
+
+def test_new_points_find_neighbours_in_a_large_set(spark):
+    points, asked = _clusters(spark, 2500, 4, 9, 6), _clusters(spark, 1100, 4, 9, 6)
+    by_pivots, by_pairs = (rank_candidates(near_reference(asked, points, 5, ["dataset"], 50, least), ["dataset"], 5)
+                           for least in (2000, 10_000))
+    assert _rows(by_pivots) == _rows(by_pairs)
