@@ -137,22 +137,31 @@ def lof(edges: DataFrame, k: int, keys=()) -> DataFrame:
     return lof_stages(edges, k, keys)["lof"].select(*keys, "id", "lof")
 
 
-def explode_ks(edges: DataFrame, ks: Iterable[int]) -> DataFrame:
-    """Copies each edge once per k it belongs to (rank <= k), adding a ``k`` column.
+def lof_sweep_shared(edges: DataFrame, ks: Iterable[int], keys=()) -> DataFrame:
+    """``keys + [k, id, lof]`` for every k, from one graph built at the largest k.
 
-    This derives the graph of every smaller k from one search at the largest k.
+    Each k uses a prefix of the lists. An edge is joined once for all k, with its neighbour's value at each.
     """
-    ks = normalize_ks(ks)
-    return edges.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks]))).where(
-        F.col("rank") <= F.col("k")
-    )
-
-
-def lof_sweep_shared(edges: DataFrame, ks: Iterable[int], keys=()) -> DataFrame:
-    """``keys + [k, id, lof]`` for every k, from one graph built at the largest k."""
     keys = [c for c in keys if c != "k"]
-    multi = explode_ks(edges, ks)
-    return lof_stages(multi, None, keys)["lof"].select(*keys, "k", "id", "lof")
+    ks = normalize_ks(ks)
+    own, rank, distance = [*keys, "id"], F.col("rank"), F.col("distance")
+    edges = edges.where(rank <= ks[0]).select(*own, "rank", "neighbor_id", "distance")
+
+    def from_neighbors(values: DataFrame) -> DataFrame:
+        return edges.join(values.withColumnRenamed("id", "neighbor_id"), [*keys, "neighbor_id"])
+
+    far = edges.groupBy(*own).agg(*[F.max(F.when(rank == k, distance)).alias(f"_d{k}") for k in ks])
+    reach = {k: F.when((rank <= k) & F.col(f"_d{k}").isNotNull(), F.greatest(distance, f"_d{k}")) for k in ks}
+    sums = from_neighbors(far).groupBy(*own).agg(
+        *[f(reach[k]).alias(f"_{name}{k}") for k in ks for name, f in (("n", F.count), ("s", F.sum))])
+    lrd = materialize(sums.select(*own, *[
+        F.when(F.col(f"_n{k}") > 0, density(F.col(f"_n{k}"), F.col(f"_s{k}"))).alias(f"_l{k}") for k in ks]))
+    mine = lrd.withColumnsRenamed({f"_l{k}": f"_o{k}" for k in ks})
+    ratio = {k: F.when((rank <= k) & F.col(f"_l{k}").isNotNull() & F.col(f"_o{k}").isNotNull(),
+                       ieee_divide(F.col(f"_l{k}"), F.col(f"_o{k}"))) for k in ks}
+    scores = from_neighbors(lrd).join(mine, own).groupBy(*own).agg(*[F.avg(ratio[k]).alias(f"_f{k}") for k in ks])
+    each = F.inline(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"_f{k}").alias("lof")) for k in ks]))
+    return scores.select(*own, each).where(F.col("lof").isNotNull()).select(*keys, "k", "id", "lof")
 
 
 def _by_k(entries: pa.ListArray, most: int) -> tuple[np.ndarray, ...]:

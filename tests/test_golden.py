@@ -166,6 +166,13 @@ def test_shared_sweep_equals_independent_sweep(spark):
     assert set(a) == set(b) and all(close(a[x], b[x]) for x in b)
 
 
+def test_shared_sweep_joins_the_edges_once_for_all_k(spark):
+    edges = spark.createDataFrame([(0, 1, 1, 2.0), (1, 1, 0, 2.0)], "id long, rank int, neighbor_id long, distance double")
+    few, many = (S.lof_sweep_shared(edges, ks)._jdf.queryExecution().optimizedPlan().toString() for ks in ([3], [1, 2, 3]))
+    assert few.count("Join ") == many.count("Join ") <= 2
+    assert "Generate explode" not in many
+
+
 def test_scores_invariant_under_translation_and_scaling(spark):
     import random
 
