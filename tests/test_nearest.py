@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lofkit.operators.knn import exact_knn
 from lofkit.operators.nearest import near_pairs, nearest
 from lofkit.operators.scoring import lof_every_k, lof_sweep_shared
-from lofkit.operators.tiles import _share_label, pairwise_distances, select_topk
+from lofkit.operators.tiles import _share_label, pairwise_distances, rank_candidates, select_topk, tile_topk
 
 
 def _listed(parts):
@@ -58,3 +58,11 @@ def test_whole_sets_are_searched_and_scored_without_moving_their_edges_twice(spa
     every = {(r.k, r.id): r.lof for r in lof_every_k(edges.where("dataset = 'a'"), 6, ["dataset"], 0).collect()}
     assert all(np.isclose(every[k, i], together[name, k, i], rtol=1e-9, equal_nan=True)
                for name, k, i in together if name == "a")
+
+
+def test_points_with_the_same_id_share_one_list(spark):
+    rows = [("a", i, [float(i * i % 23), float(i)]) for i in range(40)]
+    points = spark.createDataFrame(rows + rows[3:6], "dataset string, id long, features array<double>")
+    whole = exact_knn(points, 6, ["dataset"])
+    merged = rank_candidates(tile_topk(points, ["dataset"], ["dataset"], 6), ["dataset"], 6)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, merged.select(whole.columns).collect()))
