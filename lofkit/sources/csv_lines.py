@@ -103,18 +103,24 @@ def with_row_id(lines: DataFrame, chunk: int = ROW_CHUNK) -> DataFrame:
 
 
 def validate(lines: DataFrame) -> DataFrame:
-    """Per dataset: files, lines, dimension, invalid_lines, first bad line and status."""
-    cells = read_cells(lines)
-    dims = dimensions(lines).select("dataset", "dimension")
-    valid = (F.size("cells") == F.col("dimension")) & F.forall(
-        "cells", lambda c: cell_value(c).isNotNull())
-    marked = cells.join(dims, "dataset").withColumn("_ok", valid)
+    """Per dataset: files, lines, dimension, invalid_lines, first bad line and status.
+
+    Lines are counted per file, cell count and whether all cells are numbers; only those counts are moved.
+    """
+    kinds = read_cells(lines).select(
+        "dataset", "file_name", "line_no", F.size("cells").alias("_n"),
+        F.forall("cells", lambda c: cell_value(c).isNotNull()).alias("_numbers"),
+    ).groupBy("dataset", "file_name", "_n", "_numbers").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("line_no").alias("line_no"))
+    first = F.min(F.struct("file_name", "line_no", "_n")).over(Window.partitionBy("dataset"))
+    marked = kinds.withColumn("dimension", first["_n"]).withColumn(
+        "_ok", (F.col("_n") == F.col("dimension")) & F.col("_numbers"))
     bad = F.when(~F.col("_ok"), F.struct("file_name", "line_no"))
     rep = marked.groupBy("dataset").agg(
         F.countDistinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("_c").alias("lines"),
         F.first("dimension").alias("dimension"),
-        F.count_if(~F.col("_ok")).alias("invalid_lines"),
+        F.sum(F.when(~F.col("_ok"), F.col("_c")).otherwise(0)).alias("invalid_lines"),
         F.min(bad).alias("_b"),
     )
     return rep.select(
@@ -131,7 +137,7 @@ def csv_points(lines: DataFrame, report: DataFrame | None = None) -> DataFrame:
     """``dataset, id, features`` for every line of every valid dataset."""
     report = report if report is not None else validate(lines)
     ok = report.where(F.col("status") == "valid").select("dataset")
-    kept = lines.join(ok, "dataset", "left_semi")
+    kept = lines.join(F.broadcast(ok), "dataset", "left_semi")  # one name per dataset
     numbered = with_row_id(kept)
     return numbered.select(
         "dataset", "id", line_values(split_cells(F.col("line"))).alias("features")

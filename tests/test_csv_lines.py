@@ -89,3 +89,17 @@ def test_identical_lines_stay_separate_points(spark):
     assert sorted(r.id for r in pts) == [0, 1, 2, 3, 4]
     assert all(r.features == [1.0, 1.0] and not any(math.isnan(x) for x in r.features)
                for r in pts)
+
+
+def test_no_task_gets_all_lines_of_a_dataset(spark):
+    # Invented datasets: b has a short line and a word, each in a file of its own.
+    rows = [("a", "a/1.csv", i, f"{i},2") for i in range(30)] + [("b", "b/2.csv", i, "1,2,3") for i in range(9)] + [
+        ("b", "b/2.csv", 9, "1,2"), ("b", "b/3.csv", 4, "1,x,3"), ("b", "b/3.csv", 5, "1,2,3")]
+    report = C.validate(lines(spark, rows))
+    assert {tuple(r) for r in report.collect()} == {
+        ("a", 1, 30, 2, 0, None, None, "valid"), ("b", 2, 12, 3, 2, "b/2.csv", 9, "rejected")}
+    assert "Join" not in report._jdf.queryExecution().executedPlan().toString()  # only counts are moved
+    points = C.csv_points(lines(spark, rows), report.localCheckpoint())
+    assert {(r.dataset, r.id) for r in points.collect()} == {("a", i) for i in range(30)}
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "strategy=broadcast" in plan
